@@ -1,8 +1,10 @@
 """Data profiles of the measurements and grades.
 
-Each profile reads the table once and computes all eleven columns in one
-global aggregation, which Spark runs as per-task partial aggregates merged in
-a single small final step; the wide one-row result is then unpivoted.
+Each profile reads the table once and computes all eleven columns together:
+per-task partial aggregates merged in one small final step, so no row is
+shuffled. Plain statistics use one wide one-row aggregate that is then
+unpivoted; the distinct-count sketch groups stacked (feature, value) rows so
+that each aggregation buffer holds a single sketch.
 """
 
 from __future__ import annotations
@@ -90,27 +92,32 @@ def feature_quantiles(samples: DataFrame, spec: FeatureSpec = WINE,
         F.inline(F.arrays_zip(probs.alias("probability"), F.col("values").alias("value"))))
 
 
+def _long_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """One (feature, value) row per measurement, with non-finite values as null."""
+    return samples.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), _finite_value(c).alias("value"))
+        for c in spec.features])))
+
+
 def feature_distinct_counts(samples: DataFrame, spec: FeatureSpec = WINE,
                             rsd: float = DISTINCT_RSD,
                             exact_limit: int = EXACT_DISTINCT_LIMIT) -> DataFrame:
     """Distinct finite values per measurement: a sketch estimate, made exact for small counts.
 
-    The sketch pass has bounded memory per task. Columns whose estimate is at
-    most ``exact_limit`` are then counted exactly with a bounded set, so a
-    column with few values (the ones 32 bins split without loss) gets its
-    exact count.
+    Values are stacked into (feature, value) rows inside the scan's stage and
+    grouped by feature, so each aggregation buffer holds one sketch of
+    bounded size (a wide one-row aggregate would carry eleven). Features whose
+    estimate is at most ``exact_limit`` are then counted exactly with a
+    bounded set, so a column with few values (the ones 32 bins split without
+    loss) gets its exact count.
     """
-    wide = samples.agg(*[
-        F.approx_count_distinct(_finite_value(c), rsd).alias(f"{c}__n_distinct")
-        for c in spec.features])
-    estimates = _unpivot(wide, spec, ["n_distinct"])
+    values = _long_values(samples, spec)
+    estimates = values.groupBy("feature").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct"))
     small = [r["feature"] for r in estimates.collect() if r["n_distinct"] <= exact_limit]
     if not small:
-        return estimates.select("feature", F.col("n_distinct").cast("bigint"))
-    exact_wide = samples.agg(*[
-        F.size(F.collect_set(_finite_value(c))).alias(f"{c}__exact") for c in small])
-    exact_rows = exact_wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"{c}__exact").cast("bigint").alias("exact"))
-        for c in small])))
-    return (estimates.join(exact_rows, "feature", "left")
-            .select("feature", F.coalesce("exact", "n_distinct").cast("bigint").alias("n_distinct")))
+        return estimates
+    exact = (values.filter(F.col("feature").isin(small)).groupBy("feature")
+             .agg(F.size(F.collect_set("value")).cast("bigint").alias("exact")))
+    return (estimates.join(exact, "feature", "left")
+            .select("feature", F.coalesce("exact", "n_distinct").alias("n_distinct")))
