@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from cuvee.session import broadcast_if_small
+from cuvee.session import broadcast_if_small, spread
 from cuvee.spec import WINE, FeatureSpec
 
 DEFAULT_SEED = 42
@@ -89,7 +89,7 @@ def fit(train: DataFrame, spec: FeatureSpec = WINE, learner: str = "forest",
     """
     rows = train.select(*[clamp_infinite(F.col(c).cast("double")).alias(c) for c in spec.features],
                         F.col(spec.label).cast("double").alias(spec.label))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if check_labels:
             check_training_labels(rows, spec)

@@ -46,3 +46,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame with fewer partitions than the session has cores over all of them.
+
+    Heavy per-row work (parsing, tree building) on an input stored in one or
+    two large row groups would otherwise run on one or two cores. An input
+    that already has at least as many partitions as cores, as any large table
+    on a cluster does, is returned untouched, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
