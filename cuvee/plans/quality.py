@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators import forest, metrics, profile, samples
-from cuvee.session import broadcast_if_small, scratch_path
+from cuvee.session import broadcast_if_small, scratch_path, spread
 from cuvee.sources import tables
 from cuvee.spec import WINE
 
@@ -30,7 +30,8 @@ def trained_model(spark: SparkSession, folder: str, learner: str = "forest",
     """The classifier fitted on usable training rows, fitted once per session and folder."""
     key = (spark.sparkContext.applicationId, folder, learner, seed)
     if key not in _models:
-        _models[key] = forest.fit(usable_rows(spark, folder, "training"), WINE, learner, seed)
+        train = spread(usable_rows(spark, folder, "training"))
+        _models[key] = forest.fit(train, WINE, learner, seed)
     return _models[key]
 
 

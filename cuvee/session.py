@@ -55,6 +55,9 @@ def spread(df: DataFrame) -> DataFrame:
     two large row groups would otherwise run on one or two cores. An input
     that already has at least as many partitions as cores, as any large table
     on a cluster does, is returned untouched, with no shuffle.
+
+    Use it on scans and their filters: counting the partitions of a plan that
+    contains a shuffle would run the stages before it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
