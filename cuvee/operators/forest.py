@@ -194,6 +194,16 @@ def stored_nodes(spark: SparkSession, model_path: str) -> DataFrame:
          .otherwise(F.transform(stats, lambda x: F.lit(0.0))).alias("shares"))
 
 
+def stored_max_depth(spark: SparkSession, model_path: str) -> int:
+    """The classifier's maxDepth setting, read from its saved metadata."""
+    meta = spark.read.json(f"{model_path.rstrip('/')}/stages/1_*/metadata").first()
+    row = meta.asDict(recursive=True)
+    for params in (row.get("paramMap") or {}, row.get("defaultParamMap") or {}):
+        if params.get("maxDepth") is not None:
+            return int(params["maxDepth"])
+    raise ValueError(f"no maxDepth in the metadata of the model at {model_path}")
+
+
 def walk_stored_trees(spark: SparkSession, model_path: str, rows: DataFrame,
                       key: list[str], features: str = FEATURES_COL) -> DataFrame:
     """Predict ``rows`` by walking the saved trees level by level.
@@ -215,7 +225,7 @@ def walk_stored_trees(spark: SparkSession, model_path: str, rows: DataFrame,
     state = rows.select(*key, features,
                         F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"),
                         F.lit(0).alias("node_id"))
-    depth = classifier(load(model_path)).getMaxDepth()
+    depth = stored_max_depth(spark, model_path)
     for _ in range(min(depth, max_steps)):
         j = state.join(step_nodes, ["tree_id", "node_id"])
         value = F.try_element_at(F.col(features), F.col("feature_index") + 1)
