@@ -8,7 +8,7 @@ task. Everything after that works on a table of at most 100 x 100 rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.operators.samples import usable
@@ -61,18 +61,29 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
 
 
 def class_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Per true grade: support, predicted, hits, precision, recall and F1."""
+    """Per true grade: support, predicted, hits, precision, recall and F1.
+
+    Each confusion pair counts once towards its true grade (support, hits)
+    and once towards its predicted grade (predicted); regrouping those rows
+    by grade needs a single pass over the data.
+    """
     conf = confusion(df, label, prediction)
-    per_true = conf.groupBy("quality").agg(
-        F.sum("n_rows").alias("support"),
-        F.sum(F.when(F.col("quality") == F.col("prediction"), F.col("n_rows")).otherwise(0)).alias("hits"))
-    per_pred = conf.groupBy(F.col("prediction").alias("quality")).agg(F.sum("n_rows").alias("predicted"))
-    joined = per_true.join(per_pred, "quality", "left")
-    predicted = F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint")
-    return joined.select(
-        F.col("quality").cast("int").alias("quality"),
+    n, q, p = F.col("n_rows"), F.col("quality"), F.col("prediction")
+    zero = F.lit(0).cast("bigint")
+    as_true = F.struct(q.alias("grade"), n.alias("support"),
+                       F.when(q == p, n).otherwise(zero).alias("hits"), zero.alias("predicted"))
+    as_pred = F.struct(p.alias("grade"), zero.alias("support"), zero.alias("hits"),
+                       n.alias("predicted"))
+    per_grade = (conf.select(F.inline(F.array(as_true, as_pred)))
+                 .groupBy("grade").agg(F.sum("support").alias("support"),
+                                       F.sum("hits").alias("hits"),
+                                       F.sum("predicted").alias("predicted"))
+                 .filter(F.col("support") > 0))
+    predicted = F.col("predicted")
+    return per_grade.select(
+        F.col("grade").cast("int").alias("quality"),
         F.col("support").cast("bigint").alias("support"),
-        predicted.alias("predicted"),
+        predicted.cast("bigint").alias("predicted"),
         F.col("hits").cast("bigint").alias("hits"),
         F.coalesce(_ratio(F.col("hits"), predicted), F.lit(0.0)).alias("class_precision"),
         _ratio(F.col("hits"), F.col("support")).alias("class_recall"),
@@ -99,13 +110,27 @@ def majority_class(train: DataFrame, label: str = "quality") -> DataFrame:
 
 def majority_baseline(train: DataFrame, holdout: DataFrame, label: str = "quality") -> DataFrame:
     """Accuracy of always predicting the commonest training grade on ``holdout``."""
-    major = majority_class(train, label).withColumn("_k", F.lit(1))
-    per_grade = (holdout.groupBy(F.col(label).alias("grade")).agg(F.count(F.lit(1)).alias("n"))
-                 .withColumn("_k", F.lit(1)))
-    joined = major.join(per_grade, "_k", "left")
-    out = joined.groupBy("majority_class", "n_training").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("grade") == F.col("majority_class"), F.col("n"))), F.lit(0))
+    tagged = (train.select(F.lit(True).alias("_train"), F.col(label).alias("grade"))
+              .unionByName(holdout.select(F.lit(False).alias("_train"), F.col(label).alias("grade"))))
+    return majority_baseline_from_counts(
+        tagged.groupBy("_train", "grade").agg(F.count(F.lit(1)).alias("n")))
+
+
+def majority_baseline_from_counts(counts: DataFrame) -> DataFrame:
+    """The majority baseline from row counts per (_train, grade).
+
+    The counts table has at most two rows per grade, so the whole-table
+    window that finds the commonest training grade runs over a few hundred
+    rows; the data itself is scanned once, to build the counts.
+    """
+    train, n, grade = F.col("_train"), F.col("n"), F.col("grade")
+    best = F.max(F.when(train, F.struct(n, (-grade).alias("neg")))).over(Window.partitionBy())
+    tagged = counts.withColumn("_major", (-best["neg"]).cast("int"))
+    out = tagged.agg(
+        F.max("_major").alias("majority_class"),
+        F.coalesce(F.sum(F.when(train, n)), F.lit(0)).cast("bigint").alias("n_training"),
+        F.coalesce(F.sum(F.when(~train, n)), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(~train & (grade == F.col("_major")), n)), F.lit(0))
         .cast("bigint").alias("n_correct"))
     return out.select("majority_class", "n_training", "n_rows", "n_correct",
                       _ratio(F.col("n_correct"), F.col("n_rows")).alias("accuracy"))

@@ -98,8 +98,10 @@ def stand_in_weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
 
 def majority_class_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of always predicting the commonest usable training grade on validation rows."""
-    return metrics.majority_baseline(usable_rows(spark, folder, "training"),
-                                     usable_rows(spark, folder, "validation"))
+    rows = usable_rows(spark, folder).filter(F.col("data_role").isin("training", "validation"))
+    counts = rows.groupBy((F.col("data_role") == "training").alias("_train"),
+                          F.col(WINE.label).alias("grade")).agg(F.count(F.lit(1)).alias("n"))
+    return metrics.majority_baseline_from_counts(counts)
 
 
 # --- Profiles ---------------------------------------------------------------------------
@@ -187,12 +189,21 @@ def misclassified_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_forest_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation accuracy of the forest and of the single tree, on the same rows."""
-    parts = []
-    for learner in ("forest", "tree"):
-        acc = metrics.accuracy(_scored_validation(spark, folder, learner), WINE.label, "prediction")
-        parts.append(acc.select(F.lit(learner).alias("learner"), "*"))
-    return parts[0].unionByName(parts[1])
+    """Validation accuracy of the forest and of the single tree, scored in one pass."""
+    rows = usable_rows(spark, folder, "validation").select(*WINE.features, WINE.label)
+    by_forest = (trained_model(spark, folder, "forest").transform(rows)
+                 .select(*WINE.features, WINE.label, F.col("prediction").alias("_forest")))
+    both = (trained_model(spark, folder, "tree").transform(by_forest)
+            .select(WINE.label, "_forest", F.col("prediction").alias("_tree")))
+    q = F.col(WINE.label)
+    agg = both.agg(F.count(F.lit(1)).alias("n_rows"),
+                   F.count_if(F.col("_forest") == q).alias("forest"),
+                   F.count_if(F.col("_tree") == q).alias("tree"))
+    per = agg.select("n_rows", F.inline(F.array(
+        F.struct(F.lit("forest").alias("learner"), F.col("forest").alias("n_correct")),
+        F.struct(F.lit("tree").alias("learner"), F.col("tree").alias("n_correct")))))
+    return per.select("learner", F.col("n_rows").cast("bigint"), F.col("n_correct").cast("bigint"),
+                      F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
 
 
 def accuracy_by_producer(spark: SparkSession, folder: str) -> DataFrame:
