@@ -171,3 +171,12 @@ def test_score_stream_equals_batch_and_scores_once(spark, small, scratch):
         quality.tables.score_requests(spark, small))))
     assert got.count() == got.select("request_id").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_prediction_mix_shares_add_up(spark, small):
+    from cuvee.plans import monitoring
+    mix = monitoring.prediction_mix_by_month(spark, small)
+    per_month = mix.groupBy("month").agg(F.sum("share").alias("s")).collect()
+    assert per_month and all(abs(r["s"] - 1.0) < 1e-9 for r in per_month)
+    total = mix.agg(F.sum("n_requests")).first()[0]
+    assert total == requests.score_requests_batch(spark, small).count()
