@@ -63,3 +63,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and cut its lineage.
+
+    The rows are written under the shared checkpoint folder, so later uses
+    (a size check, a broadcast, several joins) read them back instead of
+    recomputing the plan, and a lost executor never sends Spark back to the
+    source tables for them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
