@@ -51,5 +51,6 @@ def start_scoring(spark: SparkSession, requests_source: str, model: PipelineMode
 
 
 def scored_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every prediction the stream has written."""
     path = f"{out_dir.rstrip('/')}/predictions"
     return spark.read.parquet(path).drop("batch_id")
