@@ -63,6 +63,14 @@ def validate_samples(spark: SparkSession, folder: str) -> DataFrame:
     return samples.validate(tables.wine_samples(spark, folder))
 
 
+def write_clean_and_quarantine(spark: SparkSession, folder: str, clean_path: str,
+                               quarantine_path: str) -> None:
+    """Write usable rows to a clean table and the others, with their reason, to a quarantine."""
+    clean, quarantine = samples.split_clean_and_quarantine(tables.wine_samples(spark, folder))
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+
+
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's 11 measurements as one array, null when one is missing or NaN."""
     return samples.assemble(tables.wine_samples(spark, folder))

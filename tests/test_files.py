@@ -180,3 +180,27 @@ def test_prediction_mix_shares_add_up(spark, small):
     assert per_month and all(abs(r["s"] - 1.0) < 1e-9 for r in per_month)
     total = mix.agg(F.sum("n_requests")).first()[0]
     assert total == requests.score_requests_batch(spark, small).count()
+
+
+def test_batch_loads_append_and_never_load_a_path_twice(spark, medium, scratch):
+    deliveries = quality.tables.landed_files(spark, medium)
+    lines = quality.tables.file_lines(spark, medium)
+    early = deliveries.orderBy("landed_at").limit(20)
+    assert files.load_into_tables(early, lines, f"{scratch}/t") == 0
+    assert files.load_into_tables(deliveries, lines, f"{scratch}/t") == 1
+    assert files.load_into_tables(deliveries, lines, f"{scratch}/t") == 2
+    got = ingest.loaded_samples(spark, f"{scratch}/t")
+    want = files.ingest_sample_files(spark, medium)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    rejects = ingest.quarantined_lines(spark, f"{scratch}/t")
+    assert rejects.count() == files.line_rejects(spark, medium).count()
+
+
+def test_clean_and_quarantine_tables_cover_the_samples(spark, small, scratch):
+    quality.write_clean_and_quarantine(spark, small, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    total = quality.tables.wine_samples(spark, small).count()
+    assert clean.count() + quarantine.count() == total
+    assert quarantine.filter("reason IS NULL").count() == 0
+    assert clean.count() == quality.usable_rows(spark, small).count()
