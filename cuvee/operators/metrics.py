@@ -99,15 +99,6 @@ def weighted_summary(per_class: DataFrame) -> DataFrame:
         _ratio(F.sum(F.col("f1") * F.col("support")), n).alias("weighted_f1"))
 
 
-def majority_class(train: DataFrame, label: str = "quality") -> DataFrame:
-    """One row: the commonest grade (lower on ties) and the number of training rows."""
-    counts = train.groupBy(F.col(label).alias("grade")).agg(F.count(F.lit(1)).alias("n"))
-    best = F.max(F.struct(F.col("n"), (-F.col("grade")).alias("neg_grade")))
-    return counts.agg(
-        (-best["neg_grade"]).cast("int").alias("majority_class"),
-        F.sum("n").cast("bigint").alias("n_training"))
-
-
 def majority_baseline(train: DataFrame, holdout: DataFrame, label: str = "quality") -> DataFrame:
     """Accuracy of always predicting the commonest training grade on ``holdout``."""
     tagged = (train.select(F.lit(True).alias("_train"), F.col(label).alias("grade"))
