@@ -59,8 +59,11 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a model cannot use, with the first failing check."""
-    return samples.validate(tables.wine_samples(spark, folder))
+    """Split the samples into new clean and quarantine tables; return the quarantined rows
+    with the first failing check."""
+    clean, quarantine = scratch_path(spark, "clean-samples"), scratch_path(spark, "sample-rejects")
+    write_clean_and_quarantine(spark, folder, clean, quarantine)
+    return spark.read.parquet(quarantine).select("sample_id", "measured_at", "data_role", "reason")
 
 
 def write_clean_and_quarantine(spark: SparkSession, folder: str, clean_path: str,
