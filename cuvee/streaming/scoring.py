@@ -23,9 +23,8 @@ ID_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: PipelineModel,
                 out_dir: str) -> None:
     out = out_dir.rstrip("/")
-    seen = (sinks.written_before(spark, f"{out}/predictions", ID_SCHEMA, batch_id, "request_id")
-            .unionByName(sinks.written_before(spark, f"{out}/rejects", ID_SCHEMA, batch_id,
-                                              "request_id")))
+    seen = sinks.already_written(spark, [f"{out}/predictions", f"{out}/rejects"], ID_SCHEMA,
+                                 batch_id, batch, "request_id")
     firsts = R.first_arrivals(batch).join(seen, "request_id", "left_anti").persist()
     try:
         sinks.write_batch(R.score(model, R.valid(firsts)), f"{out}/predictions", batch_id)
