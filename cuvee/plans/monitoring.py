@@ -67,3 +67,40 @@ def prediction_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return per.select(F.col("month").cast("date").alias("month"), "prediction",
                       F.col("n_requests").cast("bigint"),
                       (F.col("n_requests") / month_total).alias("share"))
+
+
+def _finite(x):
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of submission and measurement: request mean against the training mean.
+
+    ``shift`` is the difference of the means in training standard deviations.
+    Requests count once, from their first arrival, when their feature list
+    can be scored; only finite values enter the statistics. Values are
+    stacked into (month, feature, value) rows and aggregated partially, so
+    no month or producer lands on one task.
+    """
+    from cuvee.operators.samples import usable
+    from cuvee.spec import WINE
+    names = F.array(*[F.lit(c) for c in WINE.features])
+    valid = R.valid(R.first_arrivals(tables.score_requests(spark, folder)))
+    req = (valid.select(F.date_trunc("month", "submitted_at").cast("date").alias("month"),
+                        F.posexplode("features").alias("pos", "value"))
+           .filter(_finite(F.col("value")))
+           .groupBy("month", F.element_at(names, F.col("pos") + 1).alias("feature"))
+           .agg(F.count(F.lit(1)).alias("n_requests"), F.avg("value").alias("request_mean")))
+    train = usable(tables.wine_samples(spark, folder), WINE, role="training")
+    stacked = train.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for c in WINE.features])))
+    base = (stacked.filter(_finite(F.col("value"))).groupBy("feature")
+            .agg(F.avg("value").alias("training_mean"),
+                 F.stddev_samp("value").alias("training_stddev")))
+    out = req.join(broadcast_if_small(base), "feature", "left")
+    sd = F.col("training_stddev")
+    return out.select("month", "feature", F.col("n_requests").cast("bigint"), "request_mean",
+                      "training_mean", "training_stddev",
+                      F.when(sd > 0, (F.col("request_mean") - F.col("training_mean")) / sd)
+                      .alias("shift"))

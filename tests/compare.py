@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,8 +33,10 @@ def _norm(v):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, pd.Timestamp):
         return ("ts", v.to_pydatetime().replace(tzinfo=None).isoformat())
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, datetime.date):
+        return ("ts", datetime.datetime(v.year, v.month, v.day).isoformat())
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):
