@@ -176,3 +176,14 @@ def test_infinite_measurements_train_and_score(spark):
     data.append((*[0.5] * 3, float("inf"), *[0.5] * 7, 5.0))
     model = forest.fit(_rows(spark, data))
     assert model.transform(_rows(spark, data)).count() == len(data)
+
+
+def test_exported_numbers_read_back_exactly(spark):
+    from cuvee.functions import cells
+    values = [0.0, -0.0, 0.0005, 1e-7, 3.5e-12, 12345678.9, 997.12, 0.99747, 1e20, -2.5, 13.123456789012]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", cells.plain_number(F.col("x")).alias("text")).collect()
+    for r in rows:
+        assert float(r["text"]) == r["x"]
+        if 1e-12 < abs(r["x"]) < 1e17:
+            assert "E" not in r["text"].upper() and "," not in r["text"]
