@@ -4,7 +4,8 @@
   measured again, an upper bound on the accuracy any model can reach.
 - Late loads per producer show where measurements reach the table long
   after they were taken, which delays retraining.
-- The monthly mix of predicted grades for scoring requests shows drift
+- The monthly mix of predicted grades for scoring requests, and the monthly
+  shift of each measurement's mean against the training rows, show drift
   between the data the model learnt from and the data it scores.
 """
 
