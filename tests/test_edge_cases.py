@@ -187,3 +187,24 @@ def test_exported_numbers_read_back_exactly(spark):
         assert float(r["text"]) == r["x"]
         if 1e-12 < abs(r["x"]) < 1e17:
             assert "E" not in r["text"].upper() and "," not in r["text"]
+
+
+def test_scoring_a_row_with_a_missing_value_names_the_data(spark):
+    data = [(*[float(i % 5)] * 10, float(i % 3), float(3 + i % 4)) for i in range(60)]
+    model = forest.fit(_rows(spark, data))
+    bad = _rows(spark, [(*[0.5] * 10, None, 5.0)])
+    with pytest.raises(Exception, match="(?i)null|nan|invalid"):
+        model.transform(bad).collect()
+
+
+def test_decimal_commas_read_as_text_and_cannot_be_assembled(spark, scratch):
+    from cuvee.sources import csv
+    with open(f"{scratch}/comma.csv", "w") as fh:
+        fh.write(";".join(WINE.header_names) + "\n")
+        fh.write("7,4;0,70;0,00;1,9;0,076;11;34;0,9978;3,51;0,56;9,4;5\n")
+    df = csv.bind_columns(csv.read_delimited(spark, f"{scratch}/comma.csv"))
+    assert dict(df.dtypes)["fixed_acidity"] == "string"
+    data = [(*[float(i % 5)] * 10, float(i % 3), float(3 + i % 4)) for i in range(60)]
+    model = forest.fit(_rows(spark, data))
+    with pytest.raises(Exception):
+        model.transform(df).collect()
