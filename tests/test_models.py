@@ -187,3 +187,56 @@ def test_test_accuracy_beats_majority(spark, medium, baseline):
     share = _count(medium, f"data_role = 'test' AND {USABLE_SQL} AND quality = "
                            f"{baseline['majority_class']}") / row["n_rows"]
     assert row["accuracy"] > share
+
+
+WALK_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT treeID AS tree_id, nodeData.id AS node_id, nodeData.leftChild AS l,
+         nodeData.rightChild AS r, nodeData.split.featureIndex AS fi,
+         nodeData.split.leftCategoriesOrThreshold[1] AS thr, nodeData.impurityStats AS stats
+  FROM read_parquet('{model}/stages/1_*/data/*.parquet')
+),
+input AS (SELECT * FROM read_parquet('{rows}/*.parquet')),
+walk AS (
+  SELECT i.sample_id, i.measured_at, i.features, t.tree_id, 0 AS node_id
+  FROM input i, (SELECT DISTINCT tree_id FROM nodes) t
+  UNION ALL
+  SELECT w.sample_id, w.measured_at, w.features, w.tree_id,
+         CASE WHEN w.features[n.fi + 1] <= n.thr THEN n.l ELSE n.r END
+  FROM walk w JOIN nodes n ON w.tree_id = n.tree_id AND w.node_id = n.node_id
+  WHERE n.l >= 0
+),
+leaves AS (
+  SELECT w.sample_id, w.measured_at, n.stats
+  FROM walk w JOIN nodes n ON w.tree_id = n.tree_id AND w.node_id = n.node_id
+  WHERE n.l < 0
+),
+shares AS (
+  SELECT sample_id, measured_at, UNNEST(range(len(stats))) AS cls,
+         UNNEST(stats) / list_sum(stats) AS share
+  FROM leaves
+),
+totals AS (
+  SELECT sample_id, measured_at, cls, sum(share) AS total FROM shares
+  GROUP BY sample_id, measured_at, cls
+)
+SELECT sample_id, measured_at, CAST(cls AS DOUBLE) AS prediction FROM totals
+QUALIFY row_number() OVER (PARTITION BY sample_id, measured_at ORDER BY total DESC, cls) = 1
+"""
+
+
+def test_duckdb_walk_of_the_saved_trees_matches_the_model(spark, medium, scratch):
+    import duckdb
+    from cuvee.operators import samples
+    model = quality.trained_model(spark, medium)
+    forest.save(model, f"{scratch}/model")
+    rows = quality.distinct_validation_rows(spark, medium)
+    rows.select(*quality.KEY, samples.feature_array(WINE).alias("features")) \
+        .write.parquet(f"{scratch}/rows")
+    walked = duckdb.connect().execute(
+        WALK_SQL.format(model=f"{scratch}/model", rows=f"{scratch}/rows")).fetchall()
+    direct = {(r[0], r[1]): r[2] for r in model.transform(rows.select(*quality.KEY, *WINE.features))
+              .select(*quality.KEY, "prediction").collect()}
+    assert len(walked) == len(direct)
+    mismatches = [w for w in walked if direct[(w[0], w[1])] != w[2]]
+    assert not mismatches, mismatches[:3]
