@@ -22,13 +22,16 @@ ID_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: PipelineModel,
                 out_dir: str) -> None:
+    """Score one micro-batch: requests not scored or set aside by earlier batches, once each."""
     out = out_dir.rstrip("/")
-    seen = sinks.already_written(spark, [f"{out}/predictions", f"{out}/rejects"], ID_SCHEMA,
-                                 batch_id, batch, "request_id")
+    attempt = sinks.new_attempt()
+    seen = sinks.already_written(spark, out, ["predictions", "rejects"], ID_SCHEMA, batch_id,
+                                 batch, "request_id")
     firsts = R.first_arrivals(batch).join(seen, "request_id", "left_anti").persist()
     try:
-        sinks.write_batch(R.score(model, R.valid(firsts)), f"{out}/predictions", batch_id)
-        sinks.write_batch(R.rejects(firsts), f"{out}/rejects", batch_id)
+        sinks.write_batch(R.score(model, R.valid(firsts)), f"{out}/predictions", batch_id, attempt)
+        sinks.write_batch(R.rejects(firsts), f"{out}/rejects", batch_id, attempt)
+        sinks.commit_batch(spark, out, batch_id, attempt)
     finally:
         firsts.unpersist()
 
@@ -49,7 +52,21 @@ def start_scoring(spark: SparkSession, requests_source: str, model: PipelineMode
     return writer.start()
 
 
+PREDICTION_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("producer_id", T.LongType()),
+    T.StructField("submitted_at", T.TimestampNTZType()), T.StructField("prediction", T.DoubleType()),
+    T.StructField("probability", T.ArrayType(T.DoubleType()))])
+
+REJECT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType())])
+
+
 def scored_requests(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every prediction the stream has written."""
-    path = f"{out_dir.rstrip('/')}/predictions"
-    return spark.read.parquet(path).drop("batch_id")
+    """Every committed prediction the scorer has written."""
+    return sinks.read_table(spark, out_dir, "predictions", PREDICTION_SCHEMA).drop("batch_id")
+
+
+def rejected_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every committed request the scorer has set aside, with the reason."""
+    return sinks.read_table(spark, out_dir, "rejects", REJECT_SCHEMA).drop("batch_id")

@@ -204,3 +204,22 @@ def test_clean_and_quarantine_tables_cover_the_samples(spark, small, scratch):
     assert clean.count() + quarantine.count() == total
     assert quarantine.filter("reason IS NULL").count() == 0
     assert clean.count() == quality.usable_rows(spark, small).count()
+
+
+def test_replayed_and_unfinished_batches_never_duplicate_rows(spark, small, scratch):
+    from cuvee.streaming import sinks
+    deliveries = quality.tables.landed_files(spark, small)
+    lines = quality.tables.file_lines(spark, small)
+    out = f"{scratch}/tables"
+    # An attempt that wrote rows but stopped before its commit.
+    unfinished = delimited.kept_rows(delimited.classify(
+        delimited.delivery_status(deliveries, lines), lines))
+    sinks.write_batch(unfinished, f"{out}/samples", 0, sinks.new_attempt())
+    assert ingest.loaded_samples(spark, out).count() == 0
+    # The batch runs again, and once more as if its completion had not been recorded.
+    ingest.load_batch(spark, deliveries, 0, lines, out)
+    ingest.load_batch(spark, deliveries, 0, lines, out)
+    got = ingest.loaded_samples(spark, out)
+    want = files.ingest_sample_files(spark, small)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
