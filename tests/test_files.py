@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from cuvee.operators import forest
-from cuvee.plans import files, quality, reference_sql, requests
+from cuvee.plans import files, quality, requests, result_sql
 from cuvee.sources import delimited
 from cuvee.spec import WINE
 from cuvee.streaming import ingest, scoring
 
 
 def _kept(folder, role):
-    sql = reference_sql.statement("ingest_sample_files")
+    sql = result_sql.statement("ingest_sample_files")
     return duckdb_rows(folder, f"SELECT * FROM ({sql}) k WHERE data_role = '{role}'")
 
 
