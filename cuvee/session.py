@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Largest row count a per-file or per-model side table may have to be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -74,4 +75,9 @@ def materialize(df: DataFrame) -> DataFrame:
     source tables for them.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy, writing the checkpoint would compute the plan a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
