@@ -39,6 +39,7 @@ def rejects(firsts: DataFrame, spec: FeatureSpec = WINE) -> DataFrame:
 
 
 def valid(firsts: DataFrame, spec: FeatureSpec = WINE) -> DataFrame:
+    """First arrivals whose feature list can be scored."""
     return firsts.filter(feature_list_problem(F.col("features"), spec).isNull())
 
 

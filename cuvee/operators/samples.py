@@ -21,14 +21,17 @@ def _any(conds: list[Column]) -> Column:
 
 
 def missing_feature(spec: FeatureSpec = WINE) -> Column:
+    """Whether any measurement of the row is null."""
     return _any([F.col(c).isNull() for c in spec.features])
 
 
 def nan_feature(spec: FeatureSpec = WINE) -> Column:
+    """Whether any measurement of the row is NaN."""
     return _any([F.isnan(F.col(c).cast("double")) for c in spec.features])
 
 
 def valid_label(spec: FeatureSpec = WINE) -> Column:
+    """Whether the grade is present and a class between 0 and 99."""
     q = F.col(spec.label)
     return q.isNotNull() & q.between(MIN_GRADE, MAX_GRADE)
 
@@ -41,6 +44,7 @@ def rejection_reason(spec: FeatureSpec = WINE) -> Column:
 
 
 def usable_condition(spec: FeatureSpec = WINE) -> Column:
+    """Whether a model can learn from or score the row."""
     return rejection_reason(spec).isNull()
 
 

@@ -22,6 +22,7 @@ _models: dict[tuple, PipelineModel] = {}
 
 
 def usable_rows(spark: SparkSession, folder: str, role: str | None = None) -> DataFrame:
+    """Usable wine_samples rows, optionally of one data role."""
     return samples.usable(tables.wine_samples(spark, folder), WINE, role)
 
 
@@ -92,18 +93,22 @@ def _stand_in(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stand_in_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the stand-in rule on usable rows of every role."""
     return metrics.accuracy(_stand_in(spark, folder))
 
 
 def stand_in_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-grade precision, recall and F1 of the stand-in rule."""
     return metrics.class_metrics(_stand_in(spark, folder))
 
 
 def stand_in_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (true grade, predicted grade) of the stand-in rule."""
     return metrics.confusion(_stand_in(spark, folder))
 
 
 def stand_in_weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Support-weighted precision, recall and F1 of the stand-in rule."""
     return metrics.weighted_summary(metrics.class_metrics(_stand_in(spark, folder)))
 
 
@@ -119,18 +124,22 @@ def majority_class_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (data role, stored grade) and their share of the role."""
     return profile.label_distribution(tables.wine_samples(spark, folder, "data_role", "quality"))
 
 
 def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, NaN and infinite counts and statistics of each measurement."""
     return profile.feature_profile(tables.wine_samples(spark, folder, *WINE.features))
 
 
 def feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of the finite values of each measurement."""
     return profile.feature_quantiles(tables.wine_samples(spark, folder, *WINE.features))
 
 
 def feature_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct finite values of each measurement, exact when few."""
     return profile.feature_distinct_counts(tables.wine_samples(spark, folder, *WINE.features))
 
 
@@ -189,6 +198,7 @@ def tree_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's feature importances, ranked."""
     return forest.feature_importance(spark, trained_model(spark, folder))
 
 

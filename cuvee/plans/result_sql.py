@@ -13,8 +13,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def statement(name: str) -> str:
+    """The SQL stating the result of query ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def all_statements() -> dict[str, str]:
+    """Every result SQL statement, by query name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -28,18 +28,22 @@ def wine_samples(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries: one row per delivered delimited file."""
     return read_table(spark, folder, "landed_files",
                       "file_id", "file_path", "data_role", "producer_id", "landed_at")
 
 
 def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of each delivery, one row per physical line."""
     return read_table(spark, folder, "file_lines", "file_id", "line_no", "line")
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlabelled samples sent for scoring, as they arrived."""
     return read_table(spark, folder, "score_requests",
                       "request_id", "producer_id", "submitted_at", "arrived_at", "features")
 
 
 def producers(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer ids and display names."""
     return read_table(spark, folder, "producers", "producer_id", "producer_name")

@@ -28,6 +28,7 @@ class FeatureSpec:
 
     @property
     def n_features(self) -> int:
+        """Number of feature columns."""
         return len(self.features)
 
     @property
