@@ -240,3 +240,19 @@ def test_duckdb_walk_of_the_saved_trees_matches_the_model(spark, medium, scratch
     assert len(walked) == len(direct)
     mismatches = [w for w in walked if direct[(w[0], w[1])] != w[2]]
     assert not mismatches, mismatches[:3]
+
+
+def test_metrics_agree_with_the_spark_evaluator(spark, medium):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from cuvee.operators import metrics
+    scored = quality._scored_validation(spark, medium).select(
+        F.col(WINE.label).cast("double").alias("label"), "prediction").cache()
+    ours = metrics.accuracy(scored).first()
+    weighted = metrics.weighted_summary(metrics.class_metrics(scored)).first()
+    for name, value in [("accuracy", ours["accuracy"]),
+                        ("weightedPrecision", weighted["weighted_precision"]),
+                        ("weightedRecall", weighted["weighted_recall"]),
+                        ("f1", weighted["weighted_f1"])]:
+        spark_value = MulticlassClassificationEvaluator(metricName=name).evaluate(scored)
+        assert value == pytest.approx(spark_value, abs=1e-12), name
+    scored.unpersist()
