@@ -223,3 +223,20 @@ def test_replayed_and_unfinished_batches_never_duplicate_rows(spark, small, scra
     want = files.ingest_sample_files(spark, small)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_read_lines_handles_several_files_and_line_endings(spark, scratch):
+    # Made-up files for the test: one with CRLF endings, one with LF and no final newline.
+    with open(f"{scratch}/crlf.csv", "wb") as fh:
+        fh.write(b"h1;h2\r\n1;2\r\n\r\n3;4\r\n")
+    with open(f"{scratch}/lf.csv", "wb") as fh:
+        fh.write(b"h1;h2\n5;6\n7;8")
+    with open(f"{scratch}/empty.csv", "wb") as fh:
+        fh.write(b"")
+    rows = delimited.read_lines(spark, scratch).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_path"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["line"]
+    assert by_file["crlf.csv"] == {1: "h1;h2", 2: "1;2", 3: "", 4: "3;4"}
+    assert by_file["lf.csv"] == {1: "h1;h2", 2: "5;6", 3: "7;8"}
+    assert "empty.csv" not in by_file
