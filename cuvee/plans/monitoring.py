@@ -4,6 +4,8 @@
   measured again, an upper bound on the accuracy any model can reach.
 - Late loads per producer show where measurements reach the table long
   after they were taken, which delays retraining.
+- Calibration of the forest's probabilities tells how far its confidence
+  can be trusted when a prediction is acted on.
 - The monthly mix of predicted grades for scoring requests, and the monthly
   shift of each measurement's mean against the training rows, show drift
   between the data the model learnt from and the data it scores.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators import requests as R
 from cuvee.operators.samples import usable
-from cuvee.plans.quality import trained_model
+from cuvee.plans.quality import scored_validation, trained_model
 from cuvee.session import broadcast_if_small
 from cuvee.sources import tables
 from cuvee.spec import WINE
@@ -105,3 +107,24 @@ def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
                       "training_mean", "training_stddev",
                       F.when(sd > 0, (F.col("request_mean") - F.col("training_mean")) / sd)
                       .alias("shift"))
+
+
+CONFIDENCE_BINS = 10
+
+
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the forest's confidence can be trusted, on usable validation rows.
+
+    Rows are binned by the probability of their predicted grade (tenths from
+    0.0 to 0.9, the last bin including 1.0). Per bin: rows, mean confidence
+    and the share predicted right; a calibrated model has the two close.
+    """
+    scored = scored_validation(spark, folder)
+    confidence = F.array_max("probability")
+    edge = F.least(F.floor(confidence * CONFIDENCE_BINS), F.lit(CONFIDENCE_BINS - 1))
+    per_bin = scored.groupBy((edge / CONFIDENCE_BINS).alias("confidence_bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(confidence).alias("mean_confidence"),
+        F.avg((F.col("prediction") == F.col(WINE.label)).cast("double")).alias("accuracy"))
+    return per_bin.select(F.col("confidence_bin").cast("double"), F.col("n_rows").cast("bigint"),
+                          "mean_confidence", "accuracy")

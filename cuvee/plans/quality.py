@@ -41,8 +41,9 @@ def distinct_validation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return usable_rows(spark, folder, "validation").dropDuplicates(KEY)
 
 
-def _scored_validation(spark: SparkSession, folder: str, learner: str = "forest",
-                       extra: tuple[str, ...] = ()) -> DataFrame:
+def scored_validation(spark: SparkSession, folder: str, learner: str = "forest",
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """Usable validation rows, repeats included, with the model's scores and prediction."""
     model = trained_model(spark, folder, learner)
     rows = usable_rows(spark, folder, "validation").select(*KEY, *extra, *WINE.features, WINE.label)
     return forest.predict(model, rows, keep=[*KEY, *extra, WINE.label])
@@ -53,7 +54,7 @@ def _scored_validation(spark: SparkSession, folder: str, learner: str = "forest"
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the forest on usable validation rows it was not trained on."""
-    return metrics.accuracy(_scored_validation(spark, folder), WINE.label, "prediction")
+    return metrics.accuracy(scored_validation(spark, folder), WINE.label, "prediction")
 
 
 # --- Data checks and projections ---------------------------------------------------------
@@ -204,7 +205,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def misclassified_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Usable validation rows the forest gets wrong, repeats included."""
-    scored = _scored_validation(spark, folder, extra=("producer_id",))
+    scored = scored_validation(spark, folder, extra=("producer_id",))
     return (scored.filter(F.col("prediction") != F.col(WINE.label))
             .select(*KEY, "producer_id", F.col(WINE.label).alias("quality"), "prediction"))
 
@@ -229,7 +230,7 @@ def compare_forest_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 def accuracy_by_producer(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy per producer, null producer as its own row."""
-    scored = _scored_validation(spark, folder, extra=("producer_id",))
+    scored = scored_validation(spark, folder, extra=("producer_id",))
     per = scored.groupBy("producer_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("prediction") == F.col(WINE.label)).alias("n_correct"))

@@ -245,7 +245,7 @@ def test_duckdb_walk_of_the_saved_trees_matches_the_model(spark, medium, scratch
 def test_metrics_agree_with_the_spark_evaluator(spark, medium):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from cuvee.operators import metrics
-    scored = quality._scored_validation(spark, medium).select(
+    scored = quality.scored_validation(spark, medium).select(
         F.col(WINE.label).cast("double").alias("label"), "prediction").cache()
     ours = metrics.accuracy(scored).first()
     weighted = metrics.weighted_summary(metrics.class_metrics(scored)).first()
@@ -256,3 +256,13 @@ def test_metrics_agree_with_the_spark_evaluator(spark, medium):
         spark_value = MulticlassClassificationEvaluator(metricName=name).evaluate(scored)
         assert value == pytest.approx(spark_value, abs=1e-12), name
     scored.unpersist()
+
+
+def test_probability_calibration_adds_up(spark, medium):
+    from cuvee.plans import monitoring
+    acc = quality.holdout_accuracy(spark, medium).first()
+    rows = monitoring.probability_calibration(spark, medium).collect()
+    assert sum(r["n_rows"] for r in rows) == acc["n_rows"]
+    assert round(sum(r["accuracy"] * r["n_rows"] for r in rows)) == acc["n_correct"]
+    for r in rows:
+        assert r["confidence_bin"] <= r["mean_confidence"] <= r["confidence_bin"] + 0.1 + 1e-12
