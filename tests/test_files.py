@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows
-from cuvee.operators import forest
 from cuvee.plans import files, quality, requests, result_sql
 from cuvee.sources import delimited
 from cuvee.spec import WINE
