@@ -1,10 +1,10 @@
 """Data profiles of the measurements and grades.
 
-Each profile reads the table once and computes all eleven columns together:
-per-task partial aggregates merged in one small final step, so no row is
-shuffled. Plain statistics use one wide one-row aggregate that is then
-unpivoted; the distinct-count sketch groups stacked (feature, value) rows so
-that each aggregation buffer holds a single sketch.
+Each profile reads the table once and computes all eleven columns together.
+The measurements are stacked into (feature, value) rows inside the scan's
+stage and grouped by feature: every task ships one small partial row per
+feature, each aggregation buffer holds the state of one column, and the
+generated code stays small.
 """
 
 from __future__ import annotations
@@ -36,14 +36,6 @@ def _finite_value(c: str) -> Column:
     return F.when(_finite(x), F.when(x == 0, F.lit(0.0)).otherwise(x))
 
 
-def _unpivot(wide: DataFrame, spec: FeatureSpec, fields: list[str]) -> DataFrame:
-    """Turn one row of ``<feature>__<field>`` columns into one row per feature."""
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("feature"), *[F.col(f"{c}__{f}").alias(f) for f in fields])
-        for c in spec.features])
-    return wide.select(F.inline(rows))
-
-
 def label_distribution(samples: DataFrame, label: str = "quality") -> DataFrame:
     """Row count and within-role share per (data_role, grade), null grades included."""
     counts = samples.groupBy("data_role", label).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -55,38 +47,35 @@ def label_distribution(samples: DataFrame, label: str = "quality") -> DataFrame:
 
 
 def feature_profile(samples: DataFrame, spec: FeatureSpec = WINE) -> DataFrame:
-    """Per measurement: missing, NaN and infinite counts, and statistics of the finite values."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in spec.features:
-        x = F.col(c).cast("double")
-        fin = F.when(_finite(x), x)
-        aggs += [
-            F.count_if(x.isNull()).alias(f"{c}__n_null"),
-            F.count_if(F.isnan(x)).alias(f"{c}__n_nan"),
-            F.count_if(F.abs(x) == F.lit(float("inf"))).alias(f"{c}__n_infinite"),
-            F.min(fin).alias(f"{c}__min_value"),
-            F.max(fin).alias(f"{c}__max_value"),
-            F.avg(fin).alias(f"{c}__mean_value"),
-            F.stddev_samp(fin).alias(f"{c}__stddev_value"),
-        ]
-    wide = samples.agg(*aggs)
-    for c in spec.features:
-        wide = wide.withColumn(f"{c}__n_rows", F.col("n_rows"))
-    fields = ["n_rows", "n_null", "n_nan", "n_infinite",
-              "min_value", "max_value", "mean_value", "stddev_value"]
-    out = _unpivot(wide, spec, fields)
-    return out.select("feature", *[F.col(f).cast("bigint").alias(f) for f in fields[:4]], *fields[4:])
+    """Per measurement: missing, NaN and infinite counts, and statistics of the finite values.
+
+    Values are stacked into (feature, value) rows and grouped by feature, so
+    each task keeps one small partial row per feature; one wide aggregate of
+    77 functions would compile to far larger generated code.
+    """
+    values = samples.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for c in spec.features])))
+    x = F.col("value")
+    fin = F.when(_finite(x), x)
+    return values.groupBy("feature").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_if(x.isNull()).cast("bigint").alias("n_null"),
+        F.count_if(F.isnan(x)).cast("bigint").alias("n_nan"),
+        F.count_if(F.abs(x) == F.lit(float("inf"))).cast("bigint").alias("n_infinite"),
+        F.min(fin).alias("min_value"),
+        F.max(fin).alias("max_value"),
+        F.avg(fin).alias("mean_value"),
+        F.stddev_samp(fin).alias("stddev_value"))
 
 
 def feature_quantiles(samples: DataFrame, spec: FeatureSpec = WINE,
                       probabilities: tuple[float, ...] = QUANTILE_PROBABILITIES,
                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quantiles of the finite values of each measurement."""
+    """Approximate quantiles of the finite values of each measurement, one sketch per feature."""
     probs = F.array(*[F.lit(p) for p in probabilities])
-    wide = samples.agg(*[
-        F.percentile_approx(_finite_value(c), probs, accuracy).alias(f"{c}__values")
-        for c in spec.features])
-    per_feature = _unpivot(wide, spec, ["values"])
+    per_feature = (_long_values(samples, spec).groupBy("feature")
+                   .agg(F.percentile_approx("value", probs, accuracy).alias("values")))
     return per_feature.select(
         "feature",
         F.inline(F.arrays_zip(probs.alias("probability"), F.col("values").alias("value"))))
