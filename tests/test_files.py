@@ -239,3 +239,13 @@ def test_read_lines_handles_several_files_and_line_endings(spark, scratch):
     assert by_file["crlf.csv"] == {1: "h1;h2", 2: "1;2", 3: "", 4: "3;4"}
     assert by_file["lf.csv"] == {1: "h1;h2", 2: "5;6", 3: "7;8"}
     assert "empty.csv" not in by_file
+
+
+def test_request_scoring_job_writes_once_and_refuses_existing_outputs(spark, small, scratch):
+    model = quality.trained_model(spark, small)
+    reqs = quality.tables.score_requests(spark, small)
+    requests.score_requests_job(model, reqs, f"{scratch}/p", f"{scratch}/q")
+    scored, rejected = spark.read.parquet(f"{scratch}/p"), spark.read.parquet(f"{scratch}/q")
+    assert scored.count() + rejected.count() == reqs.select("request_id").distinct().count()
+    with pytest.raises(Exception, match="(?i)exist"):
+        requests.score_requests_job(model, reqs, f"{scratch}/p", f"{scratch}/q2")
