@@ -1,0 +1 @@
+"""Column expressions for delimited lines and their cells."""

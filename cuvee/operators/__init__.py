@@ -1,0 +1 @@
+"""Operators over DataFrames: sample checks, metrics, profiles, the forest, requests."""

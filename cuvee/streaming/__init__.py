@@ -1,0 +1 @@
+"""Streaming loader and scorer, and their exactly-once table sinks."""
