@@ -60,3 +60,27 @@ def test_read_lines_does_not_shuffle_lines(spark, scratch):
     # Only the per-split counts are aggregated; the lines reach the join unshuffled.
     assert "RoundRobinPartitioning" not in plan
     assert plan.count("FileScan text") == 2
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from pyspark.sql import functions as F
+    from cuvee.session import broadcast_if_small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 10)
+        side = spark.range(10).withColumnRenamed("id", "k")
+        within = plan_of(big.join(broadcast_if_small(side, max_rows=10), "k"))
+        beyond = plan_of(big.join(broadcast_if_small(side, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond
+
+
+def test_spread_shuffles_only_inputs_with_fewer_partitions_than_cores(spark):
+    from cuvee.session import spread
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 100, numPartitions=1)
+    many = spark.range(0, 100, numPartitions=cores)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(many))
