@@ -161,15 +161,23 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
     return forest.predict(model, rows, keep=KEY)
 
 
-def _saved_model_path(spark: SparkSession, folder: str) -> str:
-    path = scratch_path(spark, "quality-model")
-    forest.save(trained_model(spark, folder), path)
-    return path
+_saved: dict[tuple, str] = {}
+
+
+def _saved_model_path(spark: SparkSession, folder: str, fresh: bool = False) -> str:
+    """Where the fitted forest was saved in this session; saved to a new path when asked or
+    when it has not been saved yet."""
+    key = (spark.sparkContext.applicationId, folder)
+    if fresh or key not in _saved:
+        path = scratch_path(spark, "quality-model")
+        forest.save(trained_model(spark, folder), path)
+        _saved[key] = path
+    return _saved[key]
 
 
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted pipeline to a new path and describe it as read back."""
-    path = _saved_model_path(spark, folder)
+    path = _saved_model_path(spark, folder, fresh=True)
     return forest.describe_model(spark, forest.load(path))
 
 
