@@ -63,7 +63,7 @@ def test_least_matches_follow_the_posterior():
             density = x ** m * (1 - x) ** (n - m)
             return density[x >= 0.8].sum() / density.sum()
 
-        assert tail(least) >= 0.9e-5 > tail(least - 1) * 0.99
+        assert tail(least) >= 0.99e-5 and tail(least - 1) < 1.01e-5
 
 
 def test_benchmark_items_are_found_exact_and_edited(spark):
