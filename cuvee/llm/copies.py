@@ -14,7 +14,11 @@ from cuvee.llm.tables import BLANKS, stored, whole_texts
 from cuvee.session import scratch_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    # Many small state stores would otherwise each reserve megabytes of disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -32,8 +36,9 @@ def update_state(stream: DataFrame, checkpoint: str, digest=sha256) -> None:
     A later call with the same folder goes on where the last one ended.
     """
     spark = stream.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         # The longest original text stays, then the smallest id.
         rank = F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
@@ -43,7 +48,8 @@ def update_state(stream: DataFrame, checkpoint: str, digest=sha256) -> None:
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def state(spark, checkpoint: str) -> DataFrame:
@@ -72,12 +78,11 @@ def deduplicate(stream: DataFrame, docs: DataFrame, checkpoint: str | None = Non
         sha256(text).alias("text_sha256")).join(groups.drop("locator"), "digest"), "copies-rows")
 
     # A digest met before is only a hint: the full text is compared with the kept one.
-    hits = groups.where("group_size > 1")
-    kept_texts = (docs.select(F.col("doc_id").alias("keep_id"), text.alias("kept_text"))
-                  .join(hits.select("keep_id", "digest"), "keep_id").drop("keep_id"))
-    compared = (docs.select("doc_id", text.alias("text"), digest(text).alias("digest")).join(kept_texts, "digest")
-                .where(F.col("text") != F.col("kept_text")))
-    other = stored(compared.select("doc_id", "digest", "text"), "copies-clashes")
+    hits = rows.where("group_size > 1").select("doc_id", "digest", "keep_id").distinct()
+    texts = stored(docs.select("doc_id", "text").join(hits, "doc_id").withColumn("text", text)
+                   .where(digest(F.col("text")) == F.col("digest")), "copies-texts")
+    kept = texts.where("doc_id = keep_id").select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
+    other = stored(texts.join(kept, "digest").where("text <> kept_text").select("doc_id", "digest", "text"), "copies-clashes")
     fixed = rows.select("doc_id", "keep_id", "group_size", "text_sha256", "digest")
     if not other.isEmpty():
         fixed = regrouped(rows, other)

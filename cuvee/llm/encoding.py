@@ -48,19 +48,13 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words, except those that white space may join to others."""
-        plain = []
-        for w in words:
-            if not self.spaced and ("|" in w or not w):
+        alone = {w for w in words if "|" in w or not w}
+        if self.spaced:
+            alone.update(w for w in words - alone if w[0] not in " \n" or w[1:2].isspace() or w[-1].isspace())
+        for w in alone:
+            if not self.spaced or w and w[0] not in " \n" and not w[-1].isspace():
                 self.known[w] = self._whole(w)
-            elif self.spaced:
-                bare = w[1:] if w[:1] in (" ", "\n") else w
-                if bare and not bare[0].isspace() and not bare[-1].isspace() and "|" not in w:
-                    if bare is w:
-                        self.known[w] = self._whole(w)
-                    else:
-                        plain.append(w)
-            else:
-                plain.append(w)
+        plain = list(words - alone)
         between = BAR if self.spaced else BAR + " "
         groups = [plain[at:at + GROUP] for at in range(0, len(plain), GROUP)]
         encoded = self.tokenizer.encode_batch_fast([between.join([*g, ""]) for g in groups],
@@ -77,15 +71,16 @@ class WordEncoder:
         for at in range(0, len(texts), SLICE):
             part = texts[at:at + SLICE]
             split = [self._words(t) if t else [] for t in part]
-            new = {w for words in split for w in words if w not in self.known}
+            new = set().union(*split).difference(self.known)
             if len(self.known) + len(new) > MAX_WORDS:
                 self.known.clear()
-                new = {w for words in split for w in words}
-            if new:
-                self._learn(new)
+                new = set().union(*split)
+            self._learn(new)
             for text, words in zip(part, split):
-                ids = [self.known.get(w) for w in words]
-                yield self._whole(text) if None in ids else b"".join(ids)
+                try:
+                    yield b"".join(map(self.known.__getitem__, words))
+                except KeyError:
+                    yield self._whole(text)
 
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
