@@ -25,6 +25,8 @@ from cuvee.session import broadcast_if_small
 from cuvee.spec import WINE, FeatureSpec
 
 DEFAULT_SEED = 42
+# Partitions of the training rows; part of what defines a model, like the seed.
+TRAINING_PARTITIONS = 32
 
 # The forest's settings: Spark's defaults for a classification forest, pinned here.
 FOREST_PARAMS = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="gini",
@@ -79,17 +81,25 @@ def clamp_infinite(x: F.Column) -> F.Column:
 
 
 def fit(train: DataFrame, spec: FeatureSpec = WINE, learner: str = "forest",
-        seed: int = DEFAULT_SEED, check_labels: bool = True, **params) -> PipelineModel:
+        seed: int = DEFAULT_SEED, check_labels: bool = True, partitions: int = TRAINING_PARTITIONS,
+        **params) -> PipelineModel:
     """Fit assembler and classifier on raw rows with the label column of ``spec``.
 
     The class index is the grade itself, so a forest has max(grade) + 1 classes.
     The projected training rows are persisted while the learner makes its
     passes over them; executors that are lost recompute their share from the
     source.
+
+    The learner draws its samples per partition. Rows are therefore dealt by a
+    hash of their values into ``partitions`` partitions and sorted there, so the
+    model depends on the rows, the seed and the parameters alone, not on how the
+    input is stored or how many cores there are. Raise ``partitions`` for tables
+    whose share of one partition would not fit in a task's memory.
     """
     rows = train.select(*[clamp_infinite(F.col(c).cast("double")).alias(c) for c in spec.features],
                         F.col(spec.label).cast("double").alias(spec.label))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = (rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         if check_labels:
             check_training_labels(rows, spec)
@@ -217,8 +227,8 @@ def walk_stored_trees(spark: SparkSession, model_path: str, rows: DataFrame,
     nodes = stored_nodes(spark, model_path).cache()
     meta = nodes.agg(F.max("tree_id").alias("t"), F.count(F.lit(1)).alias("n")).first()
     n_trees, n_nodes = meta["t"] + 1, meta["n"]
-    # A tree of n nodes is at most n - 1 levels deep; the forest's maximum is far smaller.
-    max_steps = min(n_nodes, 64)
+    # A tree of n nodes is at most n - 1 levels deep.
+    max_steps = n_nodes
     step_nodes = broadcast_if_small(nodes.select(
         "tree_id", "node_id", "is_leaf", "left_child", "right_child", "feature_index", "threshold"))
 

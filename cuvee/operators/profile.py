@@ -16,14 +16,20 @@ from cuvee.spec import WINE, FeatureSpec
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
-# Relative rank error of the quantile sketch: 1 / accuracy of n.
-QUANTILE_ACCURACY = 20_000
+# Size of the quantile sketch; ranks are off by less than a thousandth.
+QUANTILE_SKETCH_SIZE = 8192
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's size: counts are exact while few, and within about 1% beyond.
+DISTINCT_SKETCH_SIZE = 14
 
-# Columns whose estimated distinct count is at most this are counted exactly.
-EXACT_DISTINCT_LIMIT = 1_000
+# Partial quantile sketches of a feature are merged in so many groups first.
+MERGE_GROUPS = 32
+
+
+def _every_feature(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``rows`` by feature, with nulls for the features that have none."""
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, spec.features))).alias("feature"))
+    return names.join(rows, "feature", "left")
 
 
 def _finite(x: Column) -> Column:
@@ -58,7 +64,7 @@ def feature_profile(samples: DataFrame, spec: FeatureSpec = WINE) -> DataFrame:
         for c in spec.features])))
     x = F.col("value")
     fin = F.when(_finite(x), x)
-    return values.groupBy("feature").agg(
+    found = values.groupBy("feature").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(x.isNull()).cast("bigint").alias("n_null"),
         F.count_if(F.isnan(x)).cast("bigint").alias("n_nan"),
@@ -67,18 +73,24 @@ def feature_profile(samples: DataFrame, spec: FeatureSpec = WINE) -> DataFrame:
         F.max(fin).alias("max_value"),
         F.avg(fin).alias("mean_value"),
         F.stddev_samp(fin).alias("stddev_value"))
+    return _every_feature(found, spec).fillna(0, ["n_rows", "n_null", "n_nan", "n_infinite"])
 
 
 def feature_quantiles(samples: DataFrame, spec: FeatureSpec = WINE,
                       probabilities: tuple[float, ...] = QUANTILE_PROBABILITIES,
-                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quantiles of the finite values of each measurement, one sketch per feature."""
-    probs = F.array(*[F.lit(p) for p in probabilities])
-    per_feature = (_long_values(samples, spec).groupBy("feature")
-                   .agg(F.percentile_approx("value", probs, accuracy).alias("values")))
-    return per_feature.select(
-        "feature",
-        F.inline(F.arrays_zip(probs.alias("probability"), F.col("values").alias("value"))))
+                      size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
+    """Approximate quantiles of the finite values of each measurement; null where it has none.
+
+    The sketches of a feature are merged in two steps, so that no task receives
+    one from every other task.
+    """
+    sketches = (_long_values(samples, spec).where(F.col("value").isNotNull())
+                .groupBy("feature", (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+                .agg(F.expr(f"kll_sketch_agg_double(value, {size})").alias("sketch"))
+                .groupBy("feature").agg(F.expr(f"kll_merge_agg_double(sketch, {size})").alias("sketch")))
+    ranks = F.array(*[F.struct(F.lit(p).alias("probability"), F.expr(f"kll_sketch_get_quantile_double(sketch, {p}D)").alias("value"))
+                      for p in probabilities])
+    return _every_feature(sketches, spec).select("feature", F.inline(ranks))
 
 
 def _long_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -89,24 +101,8 @@ def _long_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def feature_distinct_counts(samples: DataFrame, spec: FeatureSpec = WINE,
-                            rsd: float = DISTINCT_RSD,
-                            exact_limit: int = EXACT_DISTINCT_LIMIT) -> DataFrame:
-    """Distinct finite values per measurement: a sketch estimate, made exact for small counts.
-
-    Values are stacked into (feature, value) rows inside the scan's stage and
-    grouped by feature, so each aggregation buffer holds one sketch of
-    bounded size (a wide one-row aggregate would carry eleven). Features whose
-    estimate is at most ``exact_limit`` are then counted exactly with a
-    bounded set, so a column with few values (the ones 32 bins split without
-    loss) gets its exact count.
-    """
-    values = _long_values(samples, spec)
-    estimates = values.groupBy("feature").agg(
-        F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct"))
-    small = [r["feature"] for r in estimates.collect() if r["n_distinct"] <= exact_limit]
-    if not small:
-        return estimates
-    exact = (values.filter(F.col("feature").isin(small)).groupBy("feature")
-             .agg(F.size(F.collect_set("value")).cast("bigint").alias("exact")))
-    return (estimates.join(exact, "feature", "left")
-            .select("feature", F.coalesce("exact", "n_distinct").alias("n_distinct")))
+                            size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
+    """Distinct finite values per measurement, from one sketch each in one pass over the table."""
+    counts = _long_values(samples, spec).groupBy("feature").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("value").cast("string"), size)).alias("n_distinct"))
+    return _every_feature(counts, spec).select("feature", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))

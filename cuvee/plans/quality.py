@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators import forest, metrics, profile, samples
-from cuvee.session import broadcast_if_small, scratch_path, spread
+from cuvee.session import broadcast_if_small, scratch_path
 from cuvee.sources import tables
 from cuvee.spec import WINE
 
 KEY = ["sample_id", "measured_at"]
 
-_models: dict[tuple, PipelineModel] = {}
-
-
 def usable_rows(spark: SparkSession, folder: str, role: str | None = None) -> DataFrame:
     """Usable wine_samples rows, optionally of one data role."""
     return samples.usable(tables.wine_samples(spark, folder), WINE, role)
@@ -28,12 +25,8 @@ def usable_rows(spark: SparkSession, folder: str, role: str | None = None) -> Da
 
 def trained_model(spark: SparkSession, folder: str, learner: str = "forest",
                   seed: int = forest.DEFAULT_SEED) -> PipelineModel:
-    """The classifier fitted on usable training rows, fitted once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder, learner, seed)
-    if key not in _models:
-        train = spread(usable_rows(spark, folder, "training"))
-        _models[key] = forest.fit(train, WINE, learner, seed)
-    return _models[key]
+    """The classifier fitted on the usable training rows as they are now."""
+    return forest.fit(usable_rows(spark, folder, "training"), WINE, learner, seed)
 
 
 def distinct_validation_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,30 +154,22 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
     return forest.predict(model, rows, keep=KEY)
 
 
-_saved: dict[tuple, str] = {}
-
-
-def _saved_model_path(spark: SparkSession, folder: str, fresh: bool = False) -> str:
-    """Where the fitted forest was saved in this session; saved to a new path when asked or
-    when it has not been saved yet."""
-    key = (spark.sparkContext.applicationId, folder)
-    if fresh or key not in _saved:
-        path = scratch_path(spark, "quality-model")
-        forest.save(trained_model(spark, folder), path)
-        _saved[key] = path
-    return _saved[key]
+def _saved_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
+    """The fitted forest, and the new path it has been saved to."""
+    model, path = trained_model(spark, folder), scratch_path(spark, "quality-model")
+    forest.save(model, path)
+    return model, path
 
 
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted pipeline to a new path and describe it as read back."""
-    path = _saved_model_path(spark, folder, fresh=True)
+    _, path = _saved_model(spark, folder)
     return forest.describe_model(spark, forest.load(path))
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions before saving and after loading in a separate session, side by side."""
-    model = trained_model(spark, folder)
-    path = _saved_model_path(spark, folder)
+    model, path = _saved_model(spark, folder)
     loaded = forest.load(path, spark.newSession())
     rows = distinct_validation_rows(spark, folder).select(*KEY, *WINE.features)
     before = model.transform(rows).select(*KEY, F.col("prediction").alias("prediction_before"),
@@ -251,14 +236,14 @@ def accuracy_by_producer(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_walk_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions obtained by walking the saved model's stored trees as data."""
-    path = _saved_model_path(spark, folder)
+    _, path = _saved_model(spark, folder)
     rows = distinct_validation_rows(spark, folder).select(*KEY, samples.feature_array(WINE).alias("features"))
     return forest.walk_stored_trees(spark, path, rows, KEY)
 
 
 def test_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy on usable test rows of a model saved and loaded back in a separate session."""
-    path = _saved_model_path(spark, folder)
+    _, path = _saved_model(spark, folder)
     loaded = forest.load(path, spark.newSession())
     rows = usable_rows(spark, folder, "test").select(*WINE.features, WINE.label)
     return metrics.accuracy(loaded.transform(rows), WINE.label, "prediction")

@@ -50,7 +50,7 @@ def test_strict_training_names_the_unbound_file(spark):
     lines = spark.createDataFrame([(1, 1, header), (1, 2, "1;2;3;4;5;6;7;8;9;10;11;5")],
                                   "file_id long, line_no int, line string")
     status = delimited.delivery_status(deliveries, lines)
-    with pytest.raises(files.UnboundFileError, match="file 1 .*fixed acidity"):
+    with pytest.raises(files.UnboundFileError, match="file a.csv .*fixed acidity"):
         files.require_bound(status)
 
 
