@@ -23,7 +23,10 @@ SETTINGS = {
 
 def normalised(text: Column) -> Column:
     """The text without white space; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), BLANKS, "")
+    text = F.coalesce(text, F.lit(""))
+    for blank in BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(""))
+    return text
 
 
 def sha256(text: Column) -> Column:
@@ -79,8 +82,9 @@ def deduplicate(stream: DataFrame, docs: DataFrame, checkpoint: str | None = Non
 
     # A digest met before is only a hint: the full text is compared with the kept one.
     hits = rows.where("group_size > 1").select("doc_id", "digest", "keep_id").distinct()
-    texts = stored(docs.select("doc_id", "text").join(hits, "doc_id").withColumn("text", text)
-                   .where(digest(F.col("text")) == F.col("digest")), "copies-texts")
+    texts = stored(docs.select("doc_id", "text").join(hits, "doc_id").withColumn("text", text), "copies-texts")
+    # Rows that repeat an id have met each other's digests too.
+    texts = texts.where(digest(F.col("text")) == F.col("digest"))
     kept = texts.where("doc_id = keep_id").select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
     other = stored(texts.join(kept, "digest").where("text <> kept_text").select("doc_id", "digest", "text"), "copies-clashes")
     fixed = rows.select("doc_id", "keep_id", "group_size", "text_sha256", "digest")
