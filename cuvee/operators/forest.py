@@ -94,10 +94,12 @@ def fit(train: DataFrame, spec: FeatureSpec = WINE, learner: str = "forest",
     hash of their values into ``partitions`` partitions and sorted there, so the
     model depends on the rows, the seed and the parameters alone, not on how the
     input is stored or how many cores there are. Raise ``partitions`` for tables
-    whose share of one partition would not fit in a task's memory.
+    whose share of one partition would not fit in a task's memory. ``params`` go to
+    the classifier; ``weightCol`` names a column of row weights.
     """
     rows = train.select(*[clamp_infinite(F.col(c).cast("double")).alias(c) for c in spec.features],
-                        F.col(spec.label).cast("double").alias(spec.label))
+                        F.col(spec.label).cast("double").alias(spec.label),
+                        *[params[c] for c in ("weightCol",) if c in params])
     rows = (rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:

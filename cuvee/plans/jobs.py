@@ -1,8 +1,9 @@
-"""The two end-to-end jobs over files named by URI.
+"""The end-to-end jobs over files named by URI.
 
 ``train_from_files`` fits the classifier on training files, reports
 accuracy on validation files and saves the model; ``score_files`` loads a
-saved model and reports accuracy on test files. Both read every file under
+saved model and reports accuracy on test files. ``predict_files`` keeps the
+prediction of every line, with or without a grade. All read every file under
 the given URIs with the loading rules of delivered files: columns bind by
 position, files that do not bind and bad lines are set aside, and scoring
 runs across the cluster.
@@ -19,7 +20,7 @@ from cuvee.spec import WINE
 
 
 def _deliveries(spark: SparkSession, uri: str, role: str) -> tuple[DataFrame, DataFrame]:
-    return delimited.deliveries_from_files(delimited.read_lines(spark, uri), role)
+    return delimited.deliveries_from_files(spark, uri, role)
 
 
 def train_from_files(spark: SparkSession, train_uri: str, validation_uri: str, model_uri: str,
@@ -39,3 +40,15 @@ def score_files(spark: SparkSession, test_uri: str, model_uri: str) -> DataFrame
     deliveries, lines = _deliveries(spark, test_uri, "test")
     scored = files.score_deliveries(forest.load(model_uri), deliveries, lines, "test")
     return metrics.accuracy(scored, WINE.label, "prediction")
+
+
+def predict_files(spark: SparkSession, uri: str, model_uri: str, out_uri: str) -> DataFrame:
+    """Write a prediction for every line of the files under ``uri``, graded or not, to ``out_uri``.
+
+    Returns the files that could not be scored, with the reason. A missing model fails.
+    """
+    model = forest.load(model_uri)
+    deliveries, lines = _deliveries(spark, uri, "test")
+    status = files.file_status(deliveries, lines)
+    files.predict_lines(model, status, lines).write.mode("errorifexists").parquet(out_uri)
+    return status.select("file_path", files.unscorable().alias("reason")).filter("reason IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.operators import requests as R
 from cuvee.plans.quality import trained_model
-from cuvee.session import scratch_path
+from cuvee.session import scratch_path, stored
 from cuvee.sources import tables
 
 
@@ -18,7 +18,7 @@ def score_requests_job(model: PipelineModel, requests: DataFrame,
     Both writes start from the same first-arrival table, so every distinct
     request id lands in exactly one of the two outputs.
     """
-    firsts = R.first_arrivals(requests)
+    firsts = stored(R.first_arrivals(requests), "first-arrivals")
     R.score(model, R.valid(firsts)).write.mode("errorifexists").parquet(predictions_path)
     R.rejects(firsts).write.mode("errorifexists").parquet(quarantine_path)
 

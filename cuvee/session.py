@@ -72,6 +72,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a large intermediate table once to shared storage and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small intermediate table once and cut its lineage.
 

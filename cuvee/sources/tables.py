@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuvee.session import spread
 from cuvee.spec import WINE
 
 SAMPLE_COLUMNS = (
@@ -34,8 +35,8 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each delivery, one row per physical line."""
-    return read_table(spark, folder, "file_lines", "file_id", "line_no", "line")
+    """The text of each delivery, one row per physical line, ready for parsing on all cores."""
+    return spread(read_table(spark, folder, "file_lines", "file_id", "line_no", "line"))
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The requests table is read as a stream. Every micro-batch takes the first
 arrival of each request id in it, drops ids that earlier batches already
-scored or set aside, and writes predictions and rejects for the rest. The
-two output tables are the job's memory across restarts, so a request re-sent
+scored or set aside, and writes predictions and rejects for the rest. A narrow
+table of these ids is the job's memory across restarts, so a request re-sent
 hours later, or after a restart, adds no row and changes none.
 """
 
@@ -17,20 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 from cuvee.operators import requests as R
 from cuvee.streaming import sinks
 
-ID_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
-
-
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: PipelineModel,
                 out_dir: str) -> None:
     """Score one micro-batch: requests not scored or set aside by earlier batches, once each."""
     out = out_dir.rstrip("/")
     attempt = sinks.new_attempt()
-    seen = sinks.already_written(spark, out, ["predictions", "rejects"], ID_SCHEMA, batch_id,
-                                 batch, "request_id")
+    seen = sinks.already_written(spark, out, "seen", batch_id, batch, "request_id")
     firsts = R.first_arrivals(batch).join(seen, "request_id", "left_anti").persist()
     try:
         sinks.write_batch(R.score(model, R.valid(firsts)), f"{out}/predictions", batch_id, attempt)
         sinks.write_batch(R.rejects(firsts), f"{out}/rejects", batch_id, attempt)
+        sinks.write_ledger(firsts, f"{out}/seen", "request_id", batch_id, attempt)
         sinks.commit_batch(spark, out, batch_id, attempt)
     finally:
         firsts.unpersist()

@@ -64,7 +64,7 @@ def test_export_round_trips_through_the_loader(spark, small, scratch):
         by_path = delimited.read_lines(spark, f"{scratch}/export/data_role={role}")
         first = by_path.filter("line_no = 1").select("line").distinct().collect()
         assert [r[0] for r in first] == [";".join(WINE.header_names)]
-        deliveries, body = delimited.deliveries_from_files(by_path, role)
+        deliveries, body = delimited.deliveries_from_files(spark, f"{scratch}/export/data_role={role}", role)
         kept = delimited.kept_rows(delimited.classify(delimited.delivery_status(deliveries, body), body))
         back.append(kept.select("data_role", *WINE.features, WINE.label))
     got = back[0].unionByName(back[1]).unionByName(back[2])
@@ -130,7 +130,7 @@ def test_ingest_stream_equals_batch_across_restart(spark, medium, scratch):
     lines = quality.tables.file_lines(spark, medium)
     for k in range(3):
         _land(deliveries, "landed_at", f"{scratch}/landing", k, 6)
-    ingest.start_ingest(spark, f"{scratch}/landing/*", lines, f"{scratch}/out", f"{scratch}/ckpt",
+    ingest.start_ingest(spark, f"{scratch}/landing/*", lambda: lines, f"{scratch}/out", f"{scratch}/ckpt",
                         max_files_per_trigger=1).awaitTermination()
     first_part = ingest.loaded_samples(spark, f"{scratch}/out").count()
     for k in range(3, 6):
@@ -138,7 +138,7 @@ def test_ingest_stream_equals_batch_across_restart(spark, medium, scratch):
     # A late repeat of every delivery lands after the restart.
     deliveries.withColumn("file_id", F.col("file_id") + 10**9).coalesce(1).write.parquet(
         f"{scratch}/landing/drop-999")
-    ingest.start_ingest(spark, f"{scratch}/landing/*", lines, f"{scratch}/out", f"{scratch}/ckpt",
+    ingest.start_ingest(spark, f"{scratch}/landing/*", lambda: lines, f"{scratch}/out", f"{scratch}/ckpt",
                         max_files_per_trigger=1).awaitTermination()
     got = ingest.loaded_samples(spark, f"{scratch}/out")
     want = files.ingest_sample_files(spark, medium)
@@ -150,6 +150,35 @@ def test_ingest_stream_equals_batch_across_restart(spark, medium, scratch):
     assert rejects.exceptAll(want_rejects).count() == 0 and want_rejects.exceptAll(rejects).count() == 0
 
 
+def test_running_loader_finds_lines_that_land_after_its_start(spark, small, scratch):
+    deliveries = quality.tables.landed_files(spark, small)
+    lines = quality.tables.file_lines(spark, small)
+    middle = deliveries.approxQuantile("file_id", [0.5], 0.0)[0]
+
+    def land(condition, name):
+        lines.filter(condition).write.parquet(f"{scratch}/lines/{name}")
+        deliveries.filter(condition).write.parquet(f"{scratch}/landing/{name}")
+
+    def loader(**options):
+        return ingest.start_ingest(spark, f"{scratch}/landing/*", lambda: spark.read.parquet(f"{scratch}/lines/*"),
+                                   f"{scratch}/out", f"{scratch}/ckpt", **options)
+
+    land(F.col("file_id") <= middle, "early")
+    running = loader(available_now=False, interval="1 second")
+    running.processAllAvailable()
+    early = ingest.loaded_samples(spark, f"{scratch}/out").count()
+    land(F.col("file_id") > middle, "late")
+    running.processAllAvailable()
+    running.stop()
+    loader().awaitTermination()
+    got = ingest.loaded_samples(spark, f"{scratch}/out")
+    assert 0 < early < got.count()
+    # A path delivered in both halves is loaded from the half that landed first.
+    late = ingest.loaded_samples(spark, f"{scratch}/out").filter(F.col("file_id") > middle)
+    assert late.count() > 0
+    assert got.select("file_id", "line_no").distinct().count() == got.count()
+
+
 def test_score_stream_equals_batch_and_scores_once(spark, small, scratch):
     model = quality.trained_model(spark, small)
     reqs = quality.tables.read_table(spark, small, "score_requests")
@@ -211,9 +240,9 @@ def test_replayed_and_unfinished_batches_never_duplicate_rows(spark, small, scra
     lines = quality.tables.file_lines(spark, small)
     out = f"{scratch}/tables"
     # An attempt that wrote rows but stopped before its commit.
-    unfinished = delimited.kept_rows(delimited.classify(
+    unfinished = delimited.outcomes(delimited.classify(
         delimited.delivery_status(deliveries, lines), lines))
-    sinks.write_batch(unfinished, f"{out}/samples", 0, sinks.new_attempt())
+    sinks.write_batch(unfinished, f"{out}/lines", 0, sinks.new_attempt(), "outcome")
     assert ingest.loaded_samples(spark, out).count() == 0
     # The batch runs again, and once more as if its completion had not been recorded.
     ingest.load_batch(spark, deliveries, 0, lines, out)

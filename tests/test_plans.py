@@ -57,9 +57,9 @@ def test_read_lines_does_not_shuffle_lines(spark, scratch):
     with open(f"{scratch}/a.txt", "w") as fh:
         fh.write("h\n1\n2\n")
     plan = plan_of(delimited.read_lines(spark, scratch))
-    # Only the per-split counts are aggregated; the lines reach the join unshuffled.
+    # The per-split counts are there already; the lines reach the join unshuffled.
     assert "RoundRobinPartitioning" not in plan
-    assert plan.count("FileScan text") == 2
+    assert plan.count("FileScan text") == 1
 
 
 def test_broadcast_only_within_the_checked_bound(spark):

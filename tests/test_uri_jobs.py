@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,29 @@ def test_train_then_score_from_files(spark, exported, scratch):
         jobs.score_files(spark, f"{out}/data_role=test", f"{scratch}/missing-model").collect()
 
 
+def test_every_line_of_files_named_by_uri_gets_a_prediction(spark, exported, scratch):
+    out, _ = exported
+    jobs.train_from_files(spark, f"{out}/data_role=training", f"{out}/data_role=validation", f"{scratch}/model")
+    os.makedirs(f"{scratch}/new")
+    header, values = ";".join(WINE.header_names), "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4"
+    # Made-up files for the test.
+    texts = {"graded": f"{header}\n{values};5\n{values};none\n{values}\n", "short": "a;b\n1;2\n", "empty": "",
+             "ungraded": f"{';'.join(WINE.header_names[:11])}\n{values}\n\n{values.replace('7.4', 'x')}\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/new/{name}.csv", "w") as fh:
+            fh.write(text)
+    failed = jobs.predict_files(spark, f"{scratch}/new", f"{scratch}/model", f"{scratch}/predictions").collect()
+    assert sorted(r["file_path"].rpartition("/")[2] for r in failed) == ["empty.csv", "short.csv"]
+    rows = spark.read.parquet(f"{scratch}/predictions").collect()
+    assert sorted((r["file_path"].rpartition("/")[2], r["line_no"], r["quality"]) for r in rows) == [
+        ("graded.csv", 2, 5), ("graded.csv", 3, None), ("ungraded.csv", 2, None)]
+    assert len({r["prediction"] for r in rows}) == 1
+    with pytest.raises(Exception, match="(?i)path|exist"):
+        jobs.predict_files(spark, f"{scratch}/new", f"{scratch}/no-model", f"{scratch}/p2")
+    with pytest.raises(files.UnboundFileError, match="short.csv|empty.csv|ungraded.csv"):
+        jobs.train_from_files(spark, f"{scratch}/new", f"{out}/data_role=validation", f"{scratch}/m2", strict=True)
+
+
 def test_csv_reader_binds_exported_files(spark, exported):
     out, counts = exported
     inferred = csv.read_delimited(spark, f"{out}/data_role=training")
