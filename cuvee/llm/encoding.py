@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered by one worker; the memory is emptied when it is full.
-MAX_WORDS = 900_000
-# Texts encoded together.
-SLICE = 200
+# Words remembered by one worker; when the memory is full, only those of the texts at hand stay.
+MAX_WORDS = 1_200_000
+# Bytes of text encoded together; a longer text is encoded on its own.
+SLICE = 32 << 20
 # New words are encoded in groups, each as one text with bars between its words.
 GROUP = 50
 BAR = " |"
@@ -39,13 +41,6 @@ class WordEncoder:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _words(self, text: str) -> list[str]:
-        """The words of a text; for spaced vocabularies with the white space before each."""
-        if not self.spaced:
-            return text.replace("\n", " ").split(" ")
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *[w if w[:1] == "\n" else " " + w for w in rest]]
-
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words, except those that white space may join to others."""
         alone = {w for w in words if "|" in w or not w}
@@ -66,21 +61,40 @@ class WordEncoder:
                 self.known[w] = data[start:end]
                 start = end + 4
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _ids(self, words: list[str]) -> list[bytes | None]:
+        """The ids of distinct words, or None for those that white space may join to others."""
+        new = {w for w in words if w not in self.known}
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        self._learn(new)
+        return list(map(self.known.get, words))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
-        for at in range(0, len(texts), SLICE):
-            part = texts[at:at + SLICE]
-            split = [self._words(t) if t else [] for t in part]
-            new = set().union(*split).difference(self.known)
-            if len(self.known) + len(new) > MAX_WORDS:
-                self.known.clear()
-                new = set().union(*split)
-            self._learn(new)
-            for text, words in zip(part, split):
-                try:
-                    yield b"".join(map(self.known.__getitem__, words))
-                except KeyError:
-                    yield self._whole(text)
+        texts = pc.fill_null(texts, "")
+        place = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(texts)]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield from self._encode_slice(texts[begin:end])
+
+    def _encode_slice(self, texts: pa.Array) -> Iterator[bytes]:
+        """Look each distinct word up once, then lay the ids out in the order of the words."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n" if self.spaced else " "), " ")
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        coded = split.flatten().dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        if self.spaced:
+            # The first word of a text has no white space before it.
+            first = coded.take(pa.array(ends[:-1])).cast(pa.string()).dictionary_encode()
+            places = places.copy()
+            places[ends[:-1]] = first.indices.to_numpy() + len(words)
+            words = [w if w[:1] == "\n" else " " + w for w in words] + first.dictionary.to_pylist()
+        ids = pa.array(self._ids(words), pa.large_binary()).take(pa.array(places))
+        at = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(ids), 0).to_numpy())])[ends].tolist()
+        joined = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])[ends]
+        data = memoryview(ids.buffers()[2] or b"")
+        for i, whole in enumerate((np.diff(joined) > 0).tolist()):
+            yield self._whole(texts[i].as_py()) if whole else bytes(data[at[i]:at[i + 1]])
 
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}

@@ -103,7 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
             return batch
 
         for batch in batches:
-            for doc, ids in zip(batch[0].to_pylist(), encode(batch[1].to_pylist())):
+            for doc, ids in zip(batch[0].to_pylist(), encode(batch[1])):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):

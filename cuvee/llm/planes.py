@@ -141,7 +141,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> Data
         system, name = file_system(path)
         writer = None
         for batch in batches:
-            for doc, ids in zip(batch[0].to_pylist(), encode(batch[1].to_pylist())):
+            for doc, ids in zip(batch[0].to_pylist(), encode(batch[1])):
                 if writer is None:
                     system.create_dir(name.rpartition("/")[0], recursive=True)
                     writer = Writer(system.open_output_stream(name))

@@ -7,9 +7,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import odd_rows, prose, table
-from cuvee.llm import packing, planes
+from cuvee.llm import encoding, packing, planes
 from cuvee.llm.encoding import WordEncoder
 from cuvee.llm.jobs import tokenizer_file
 from tokenizers import Tokenizer
@@ -22,12 +23,17 @@ def encoded(name: str, text: str | None, end: int) -> list[int]:
 
 
 @pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaced):
+def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaced, monkeypatch):
     chance = random.Random(1)
     texts = ["".join(chance.choices(PARTS, k=chance.randint(0, 14))) for _ in range(4000)] + [None, prose(1, 500)]
     whole = Tokenizer.from_file(tokenizer_file(name))
-    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(tokenizer_file(name), spaced).encode(texts)]
-    assert got == [e.ids for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    want = [e.ids for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    encoder = WordEncoder(tokenizer_file(name), spaced)
+    for slice_bytes, max_words in ((encoding.SLICE, encoding.MAX_WORDS), (500, 200)):
+        monkeypatch.setattr(encoding, "SLICE", slice_bytes)
+        monkeypatch.setattr(encoding, "MAX_WORDS", max_words)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == want
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
 def test_packed_sequences_hold_every_id_once_with_little_padding(spark):
