@@ -15,12 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered by one worker; when the memory is full, only those of the texts at hand stay.
-MAX_WORDS = 1_200_000
+# Words remembered by one worker, in two halves: when the newer half is full, it replaces the older one.
+MAX_WORDS = 1_000_000
 # Bytes of text encoded together; a longer text is encoded on its own.
-SLICE = 32 << 20
+SLICE = 8 << 20
 # New words are encoded in groups, each as one text with bars between its words.
 GROUP = 50
+# Groups encoded at a time: the library's results take far more memory than the ids.
+GROUPS = 200
 BAR = " |"
 
 
@@ -35,6 +37,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.spaced = spaced
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.bar = self.tokenizer.encode("a" + BAR, add_special_tokens=False).ids[-1]
 
     def _whole(self, text: str) -> bytes:
@@ -52,21 +55,23 @@ class WordEncoder:
         plain = list(words - alone)
         between = BAR if self.spaced else BAR + " "
         groups = [plain[at:at + GROUP] for at in range(0, len(plain), GROUP)]
-        encoded = self.tokenizer.encode_batch_fast([between.join([*g, ""]) for g in groups],
-                                                   add_special_tokens=False)
-        for group, found in zip(groups, encoded):
-            ids = np.array(found.ids, dtype="<u4")
-            data, start = ids.tobytes(), 0
-            for w, end in zip(group, (np.flatnonzero(ids == self.bar) * 4).tolist(), strict=True):
-                self.known[w] = data[start:end]
-                start = end + 4
+        for at in range(0, len(groups), GROUPS):
+            some = groups[at:at + GROUPS]
+            encoded = self.tokenizer.encode_batch_fast([between.join([*g, ""]) for g in some], add_special_tokens=False)
+            for group, found in zip(some, encoded):
+                ids = np.array(found.ids, dtype="<u4")
+                data, start = ids.tobytes(), 0
+                for w, end in zip(group, (np.flatnonzero(ids == self.bar) * 4).tolist(), strict=True):
+                    self.known[w] = data[start:end]
+                    start = end + 4
 
     def _ids(self, words: list[str]) -> list[bytes | None]:
         """The ids of distinct words, or None for those that white space may join to others."""
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > MAX_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        self._learn(new)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > MAX_WORDS // 2:
+            self.older, self.known, new = self.known, {}, words
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn({w for w in new if w not in self.known})
         return list(map(self.known.get, words))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
