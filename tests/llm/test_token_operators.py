@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,20 @@ from tokenizers import Tokenizer
 PARTS = ["a", "b", " ", "  ", "\n", "\n\n", " \n", "\t", "|", "<|endoftext|>", "'s", "É", "́", "\x1c", "ß", "12", ".", "!!", "\xa0", "中文", "\0", "\r\n"]
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def encoded(name: str, text: str | None, end: int) -> list[int]:
-    return [*Tokenizer.from_file(tokenizer_file(name)).encode(text or "", add_special_tokens=False).ids, end]
+    return [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaced, monkeypatch):
     chance = random.Random(1)
     texts = ["".join(chance.choices(PARTS, k=chance.randint(0, 14))) for _ in range(4000)] + [None, prose(1, 500)]
-    whole = Tokenizer.from_file(tokenizer_file(name))
-    want = [e.ids for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    want = [e.ids for e in tokenizer(name).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     encoder = WordEncoder(tokenizer_file(name), spaced)
     for slice_bytes, max_words in ((encoding.SLICE, encoding.MAX_WORDS), (500, 200)):
         monkeypatch.setattr(encoding, "SLICE", slice_bytes)
