@@ -1,25 +1,25 @@
 """Search for benchmark items in training documents, exact or edited.
 
-Word n-grams of the items that are rare in the corpus serve as seeds: a document
-and an item that share one are aligned by Smith-Waterman, which also scores copies
-with words changed, added or left out.
+Every word n-gram of an item is a seed: a document and an item that share one are
+aligned by Smith-Waterman, which also scores copies with words changed, added or
+left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cuvee.llm.hashing import BY_PUNCTUATION, shingles, word_hashes
 from cuvee.llm.tables import stored
 
-# Words in a seed. Every stretch of STRETCH neighbouring n-grams of an item gives its rarest one as a seed.
+# Words in a seed: as many unchanged words in a row an edited copy needs.
 SEED = 5
-STRETCH = 4
 # The share of an item's best possible alignment score that makes a document contaminated.
 MIN_SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -43,24 +43,22 @@ def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["item_id", "item", "grams"])
 
 
-def passages(batches: Iterator[pa.RecordBatch], known: np.ndarray, reach: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of each document around n-grams in ``known``, a sorted array."""
-    maybe = np.zeros(1 << 16, dtype=bool)
-    maybe[known & np.uint64(0xFFFF)] = True
-    for batch in batches:
-        rows = []
-        for doc, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            words = words_of(text)
-            grams = shingles(words, SEED)
-            at = np.flatnonzero(maybe[grams & np.uint64(0xFFFF)])
-            at = at[known[np.minimum(np.searchsorted(known, grams[at]), len(known) - 1)] == grams[at]] if len(known) else at[:0]
-            for hits in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1) if len(at) else ():
-                begin = max(0, int(hits[0]) - reach)
-                rows.append((doc, begin, words[begin:int(hits[-1]) + SEED + reach].tobytes(),
-                             np.unique(grams[hits]).view(np.int64)))
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], ["doc_id", "begin", "passage", "grams"])
+@dataclass
+class Items:
+    """Benchmark items to search for at once, and which of them hold each n-gram."""
+
+    ids: list[int]
+    words: list[np.ndarray]
+    grams: np.ndarray   # ascending; once for each item that holds it
+    owners: np.ndarray  # the place of that item in ``ids``
+
+    @classmethod
+    def of(cls, rows: list[Row]) -> Items:
+        grams = [np.unique(np.array(r["grams"], dtype=np.int64).view(np.uint64)) for r in rows]
+        owners = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
+        grams = np.concatenate([*grams, np.zeros(0, dtype=np.uint64)])
+        order = np.argsort(grams, kind="stable")
+        return cls([r["item_id"] for r in rows], [np.frombuffer(r["item"], dtype=np.uint64) for r in rows], grams[order], owners[order])
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> float:
@@ -77,12 +75,34 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def search(batches: Iterator[pa.RecordBatch], items: Items, reach: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """Align each document with the items it shares an n-gram with, around the shared n-grams."""
+    maybe = np.zeros(1 << 16, dtype=bool)
+    maybe[items.grams & np.uint64(0xFFFF)] = True
     for batch in batches:
-        scores = [alignment(np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64))
-                  for a, b in zip(batch["item"].to_pylist(), batch["passage"].to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], batch["begin"], pa.array(scores, pa.float64())],
-                                         ["doc_id", "item_id", "near_word", "similarity"])
+        rows = []
+        for doc, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+            words = words_of(text)
+            grams = shingles(words, SEED)
+            at = np.flatnonzero(maybe[grams & np.uint64(0xFFFF)])
+            first, last = (np.searchsorted(items.grams, grams[at], side) for side in ("left", "right"))
+            n = last - first
+            if not n.any():
+                continue
+            owner = items.owners[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)]
+            at = np.repeat(at, n)
+            order = np.lexsort((at, owner))
+            owner, at = owner[order], at[order]
+            cuts = np.flatnonzero((np.diff(owner) != 0) | (np.diff(at) > reach)) + 1
+            for begin, end in zip([0, *cuts], [*cuts, len(at)]):
+                start = max(0, int(at[begin]) - reach)
+                item, passage = items.words[owner[begin]], words[start:int(at[end - 1]) + SEED + reach]
+                # No alignment matches more words than occur in the passage.
+                if np.isin(item, passage).sum() >= min_similarity * len(item):
+                    rows.append((doc, items.ids[owner[begin]], start, alignment(item, passage)))
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))], ["doc_id", "item_id", "near_word", "similarity"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -94,34 +114,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     words are too short to tell a copy from chance and are not searched for; equal
     items are all reported.
     """
-    spark = docs.sparkSession
     items = stored(benchmark.select(F.col("item_id").cast("long"), "text")
                    .mapInArrow(item_words, "item_id long, item binary, grams array<long>"), "items")
     reach = (items.agg(F.max(F.octet_length("item"))).first()[0] or 0) // 8 + SLACK
-    known = stored(items.select(F.explode("grams").alias("gram")).distinct(), "item-grams")
-    blocks = max(1, -(-known.count() // BLOCK))
+    blocks = max(1, -(-(items.agg(F.sum(F.size("grams"))).first()[0] or 0) // BLOCK))
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = None
     for block in range(blocks):
-        part = known.where(F.pmod("gram", F.lit(blocks)) == block).collect()
-        grams = np.sort(np.array([r[0] for r in part], dtype=np.int64).view(np.uint64))
-        rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            lambda batches, grams=grams: passages(batches, grams, reach),
-            "doc_id long, begin long, passage binary, grams array<long>")
-        found = rows if found is None else found.union(rows)
-    found = stored(found, "passages")
-
-    frequency = found.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    rarest = F.min(F.struct("n", "gram")).over(
-        Window.partitionBy("item_id", "copy").orderBy("at").rowsBetween(0, STRETCH - 1))
-    # Items can repeat their id, so each row of the benchmark has a number of its own.
-    numbered = items.withColumn("copy", F.monotonically_increasing_id())
-    seeds = (numbered.select("item_id", "copy", F.posexplode("grams").alias("at", "gram"))
-             .join(frequency, "gram", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-             .select("item_id", "copy", rarest["gram"].alias("gram")).distinct())
-    seeds = stored(seeds.join(numbered.select("copy", "item"), "copy").select("item_id", "item", "gram"), "seeds")
-    return (found.withColumn("gram", F.explode("grams")).join(seeds, "gram")
-            .select("doc_id", "begin", "passage", "item_id", "item").distinct()
-            .mapInArrow(align, "doc_id long, item_id long, near_word long, similarity double")
+        part = Items.of(items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block).collect())
+        own = rows.mapInArrow(lambda batches, part=part: search(batches, part, reach, min_similarity),
+                              "doc_id long, item_id long, near_word long, similarity double")
+        found = own if found is None else found.union(own)
+    return (found
             .where(F.col("similarity") >= min_similarity)
             .groupBy("doc_id", "item_id").agg(F.max_by("near_word", F.struct("similarity", -F.col("near_word"))).alias("near_word"),
                                               F.max("similarity").alias("similarity")))

@@ -79,6 +79,18 @@ def test_benchmark_items_are_found_exact_and_edited(spark):
     assert decontamination.contaminated(table(spark, rows), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [6, 7])
+@pytest.mark.parametrize("block", [40, decontamination.BLOCK])
+def test_evenly_edited_copies_are_found_beside_exact_ones(spark, monkeypatch, every, block):
+    monkeypatch.setattr(decontamination, "BLOCK", block)
+    items = [(i, prose(700 + i, 42)) for i in range(4)]
+    # Made-up edits: every sixth or seventh word is replaced.
+    changed = [" ".join("edit" if n % every == every - 1 else w for n, w in enumerate(plain_words(t))) for _, t in items]
+    rows = [(i, prose(i, 50) + " " + t + " " + prose(i + 9, 50)) for i, t in enumerate(changed)] + [(10, items[0][1]), (11, items[1][1])]
+    got = decontamination.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1), (2, 2), (3, 3), (10, 0), (11, 1)]
+
+
 def test_alignment_matches_the_textbook_recursion():
     chance = np.random.default_rng(2)
     for _ in range(50):
