@@ -1,13 +1,13 @@
 """Katz backoff language model over words.
 
 Unigrams and bigrams have Good-Turing discounted counts, and each context's
-backoff weight makes its probabilities sum to one exactly. Contexts are the words
-that make up at least a thousandth of the training text, so there are a thousand
-at most; after any other word the model backs off to unigrams at once.
+backoff weight makes its probabilities sum to one exactly. Every word is a context.
 
 Counts between frequent words are a small matrix. All other tokens go, packed, to
-the partition of their word, where its counts with every context meet. Only sums
-per document come back, so no document waits for a table of the whole vocabulary.
+the partition of their word, or of their context if only that is rare, where all
+tokens of a pair meet. A text's contexts are its own words in another order (the
+end token comes before the first), so the counts that divide its bigrams are added
+up with its words. Only pairs that were not seen wait for their context's weight.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.hashing import BY_WHITE_SPACE, word_hashes
@@ -26,12 +26,20 @@ from cuvee.llm.tables import stored
 
 # Counts above this are reliable and not discounted.
 RELIABLE = 5
-CONTEXT_SHARE = 0.001
-# Tokens of rarer words in one partition, on average.
+# What reliable pairs leave to others, or a context with no other pairs would rule out every new word.
+RESERVE = 0.001
+# Words that make up this share of the training text are frequent, a thousand at most.
+FREQUENT_SHARE = 0.001
+# Training tokens in one partition of pairs, on average.
 PARTITION_TOKENS = 1_500_000
 END = np.uint64(1)
 NO_ID = -(1 << 63)
 SUMS = "doc_id long, n_tokens long, n_known long, base double, score double"
+CLASSES = [f"r{r}" for r in range(1, RELIABLE + 2)]
+# Without a word: sums of a document, and its tokens by the count of their pair (the last class has all above).
+# Without a document: a context's tokens, its pairs by count, and the unigrams of the words after it.
+# With both: how many tokens of a document follow the context in pairs that were not seen.
+PARTS = f"word long, {SUMS}, {', '.join(c + ' long' for c in CLASSES)}, unigrams double"
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -64,6 +72,12 @@ def discounts(types: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], factors, [1.0]])
 
 
+def pair_discounts(types: np.ndarray) -> np.ndarray:
+    factors = discounts(types)
+    factors[-1] = min(factors[-1], 1 - RESERVE)
+    return factors
+
+
 @dataclass
 class Model:
     """What scoring needs of the whole corpus: everything here has a fixed size bound."""
@@ -74,10 +88,9 @@ class Model:
     unknown: float                  # probability of any word outside the training text
     words: np.ndarray               # hashes of the frequent words, ascending
     word_counts: np.ndarray
-    pairs: np.ndarray | None = None  # counts of (context, frequent word)
-    context_counts: np.ndarray | None = None
+    pairs: np.ndarray | None = None  # counts of (frequent context, frequent word)
     pair_discounts: np.ndarray | None = None
-    backoff: np.ndarray | None = None
+    weights: np.ndarray | None = None  # of the frequent contexts, see ``weight``
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word among the frequent ones, or their number."""
@@ -88,26 +101,32 @@ class Model:
         rate = self.unigram_discounts[np.minimum(counts, RELIABLE + 1)] * counts / max(1, self.total)
         return np.where(counts > 0, rate, self.unknown)
 
-    def log_probability(self, context: np.ndarray, pair_counts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Of each word, log10: its discounted bigram if it was seen, or else the backoff weight times its unigram."""
-        inside = context < len(self.words)
-        c = np.where(inside, context, 0)
-        seen = self.pair_discounts[np.minimum(pair_counts, RELIABLE + 1)] * pair_counts / np.maximum(1, self.context_counts[c])
-        lower = np.where(inside, self.backoff[c], 1.0) * self.unigram(counts)
-        return np.log10(np.where(inside & (pair_counts > 0), seen, lower))
+    def partial(self, pair_counts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Of each word, log10: its pair's count if it was seen, or else its unigram, over the word's own count."""
+        top = np.where(pair_counts > 0, pair_counts, self.unigram(counts))
+        return np.log10(top / np.maximum(1, counts))
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """The add-one unigram score of each word."""
         return np.log10((counts + 1) / (self.total + self.distinct + 1))
 
 
-def sums(ids: np.ndarray, docs: np.ndarray, times: np.ndarray, known: np.ndarray, base: np.ndarray,
-         score: np.ndarray) -> pa.RecordBatch:
+def rows_of(kinds: str, **columns: np.ndarray) -> pa.RecordBatch:
+    """A batch with the given columns; all others are null."""
+    n = len(next(iter(columns.values())))
+    names = [c.split() for c in kinds.split(", ")]
+    types = {"long": pa.int64(), "double": pa.float64()}
+    return pa.RecordBatch.from_arrays([
+        pa.array(columns[c].astype(np.int64 if t == "long" else np.float64)) if c in columns else pa.nulls(n, types[t])
+        for c, t in names], [c for c, _ in names])
+
+
+def sums(kinds: str, ids: np.ndarray, docs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Add up the tokens of each document; ``docs`` are places in ``ids``."""
-    total = lambda values: np.bincount(docs, values * times, len(ids))
-    n = total(np.ones(len(docs))).astype(np.int64)
-    columns = [pa.array(ids), pa.array(n), pa.array(total(known).astype(np.int64)), pa.array(total(base)), pa.array(total(score))]
-    return pa.RecordBatch.from_arrays([c.filter(pa.array(n > 0)) for c in columns], [c.split()[0] for c in SUMS.split(", ")])
+    n = np.bincount(docs, minlength=len(ids))
+    own = n > 0
+    return rows_of(kinds, doc_id=ids[own], n_tokens=n[own],
+                   **{c: np.bincount(docs, v, len(ids))[own] for c, v in columns.items()})
 
 
 def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,39 +168,59 @@ def fit_unigrams(training: DataFrame) -> tuple[Model, DataFrame]:
     small = table.where(F.col("n") <= RELIABLE).groupBy("n").count().collect()
     mass = sum((1 - factors[r["n"]]) * r["n"] * r["count"] for r in small)
     mass += (1 - factors[-1]) * (total - sum(r["n"] * r["count"] for r in small))
-    frequent = table.where((F.col("n") >= CONTEXT_SHARE * total) | (F.col("word") == int(END))).collect()
+    frequent = table.where((F.col("n") >= FREQUENT_SHARE * total) | (F.col("word") == int(END))).collect()
     words = np.array([r["word"] for r in frequent] or [int(END)], dtype=np.int64).view(np.uint64)
     counts = np.array([r["n"] for r in frequent] or [0], dtype=np.int64)
     order = np.argsort(words)
     return Model(total, distinct, factors, mass / total if total else 1.0, words[order], counts[order]), table
 
 
-def pair_summary(context: np.ndarray, pair_counts: np.ndarray, unigrams: np.ndarray) -> pa.RecordBatch:
-    """For each context and count up to RELIABLE + 1: its types, their counts, and the sum of their unigrams."""
-    size = RELIABLE + 2
-    key = context * size + np.minimum(pair_counts, size - 1)
-    own = np.unique(key)
-    columns = [np.bincount(key, w)[own] if len(key) else np.zeros(0) for w in (None, pair_counts, unigrams)]
-    return pa.RecordBatch.from_arrays([pa.array(own), *[pa.array(c.astype(np.float64)) for c in columns]],
-                                      ["key", "types", "n", "unigrams"])
-
-
 def partition_tokens(rows: list[dict]) -> tuple[np.ndarray, ...]:
-    """All tokens of one partition of rarer words, with the count of each word and of its pair with the context."""
-    ids, docs, words, contexts, times, before = [], [], [], [], [], 0
+    """All tokens of one partition: the documents' ids and which are for training, then each token's document, word and context."""
+    columns, before = [], 0
     for r in rows:
-        own = unpacked(r["ids"], np.int64)
-        ids.append(own)
-        docs.append(unpacked(r["docs"], np.uint32).astype(np.int64) + before)
-        words.append(np.cumsum(unpacked(r["words"], np.uint64), dtype=np.uint64))
-        contexts.append(unpacked(r["contexts"], np.uint16).astype(np.int64))
-        times.append(unpacked(r["training"], np.uint8).astype(np.int64))
-        before += len(own)
-    ids, docs, words, contexts, training = map(np.concatenate, (ids, docs, words, contexts, times))
-    _, word = np.unique(words, return_inverse=True)
-    _, first, pair = np.unique(word * (1 << 16) + contexts, return_index=True, return_inverse=True)
-    return ids, docs, contexts, np.bincount(word, training).astype(np.int64)[word], np.bincount(
-        pair, training).astype(np.int64)[pair], first
+        ids = unpacked(r["ids"], np.int64)
+        contexts = np.cumsum(unpacked(r["contexts"], np.uint64), dtype=np.uint64)
+        columns.append((ids, unpacked(r["training"], np.uint8), unpacked(r["docs"], np.uint32).astype(np.int64) + before,
+                        np.cumsum(unpacked(r["words"], np.uint64), dtype=np.uint64), contexts[unpacked(r["places"], np.uint32)]))
+        before += len(ids)
+    return tuple(map(np.concatenate, zip(*columns)))
+
+
+def partition_sums(rows: list[dict], model: Model) -> Iterator[pa.RecordBatch]:
+    """What the pairs of one partition add to documents and contexts, as rows of ``PARTS``."""
+    ids, training, docs, words, contexts = partition_tokens(rows)
+    learn = training[docs]
+    words, word = np.unique(words, return_inverse=True)
+    contexts, context = np.unique(contexts, return_inverse=True)
+    place = model.place(words)
+    # Frequent words are spread over partitions by context; all tokens of any other word are here.
+    counts = np.where(place < len(model.words), np.append(model.word_counts, 0)[place],
+                      np.bincount(word, learn, len(words)).astype(np.int64))[word]
+    _, first, pair = np.unique(word * len(contexts) + context, return_index=True, return_inverse=True)
+    pair_counts = np.bincount(pair, learn).astype(np.int64)
+    known = pair_counts > 0
+    first, types = first[known], pair_counts[known]
+    pair_counts = pair_counts[pair]
+    yield sums(PARTS, ids, docs, n_known=counts > 0, base=model.base(counts), score=model.partial(pair_counts, counts),
+               **{c: np.minimum(pair_counts, RELIABLE + 1) == r for r, c in enumerate(CLASSES, 1)})
+
+    total = lambda values: np.bincount(context[first], values, len(contexts))
+    n = total(types)
+    own = n > 0
+    yield rows_of(PARTS, word=contexts[own].view(np.int64), n_tokens=n[own], unigrams=total(model.unigram(counts[first]))[own],
+                  **{c: total(types == r)[own] for r, c in enumerate(CLASSES, 1)})
+
+    new = pair_counts == 0
+    key, n = np.unique(docs[new] * len(contexts) + context[new], return_counts=True)
+    yield rows_of(PARTS, word=contexts[key % len(contexts)].view(np.int64), doc_id=ids[key // len(contexts)], n_tokens=n)
+
+
+def weight(factors: np.ndarray) -> Column:
+    """log10 of what a context's pairs leave to words not seen after it, in tokens, over the unigrams of those words."""
+    small = sum(F.col(c) * r for r, c in enumerate(CLASSES[:-1], 1))
+    left = sum(F.col(c) * float(r * (1 - factors[r])) for r, c in enumerate(CLASSES[:-1], 1))
+    return F.log10((left + (F.col("n_tokens") - small) * float(1 - factors[-1])) / F.greatest(1 - F.col("unigrams"), F.lit(1e-300)))
 
 
 def whole_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -211,23 +250,30 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     model, table = fit_unigrams(rows.where("training"))
     n_parts = max(1, model.total // PARTITION_TOKENS)
 
+    size = len(model.words)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, learn, doc, context, place, words in parts(batches, model):
-            rare = place == len(model.words)
-            part = (words % np.uint64(n_parts)).astype(np.int64)
-            order = np.flatnonzero(rare)
+            # A text begins after the end token of the one before it.
+            before = np.roll(words, 1)
+            part = (np.where(place < size, before, words) % np.uint64(n_parts)).astype(np.int64)
+            order = np.flatnonzero((place == size) | (context == size))
             order = order[np.lexsort((words[order], part[order]))]
             for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
                 used, local = np.unique(doc[own], return_inverse=True)
-                columns = (ids[used], local.astype(np.uint32), np.diff(words[own], prepend=np.uint64(0)),
-                           context[own].astype(np.uint16), learn[doc[own]].astype(np.uint8))
+                contexts, places = np.unique(before[own], return_inverse=True)
+                columns = (ids[used], learn[used].astype(np.uint8), local.astype(np.uint32), np.diff(words[own], prepend=np.uint64(0)),
+                           np.diff(contexts, prepend=np.uint64(0)), places.astype(np.uint32))
                 yield pa.RecordBatch.from_arrays([pa.array([part[own[0]]]), *[pa.array([packed(c)]) for c in columns]],
-                                                 ["part", "ids", "docs", "words", "contexts", "training"])
+                                                 ["part", "ids", "training", "docs", "words", "contexts", "places"])
 
-    by_word = stored(rows.mapInArrow(pack, "part long, ids binary, docs binary, words binary, contexts binary, training binary")
-                     .repartition(n_parts, "part").sortWithinPartitions("part"), "bigrams")
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in whole_partitions(batches):
+            yield from partition_sums(held, model)
 
-    size = len(model.words)
+    blobs = ", ".join(f"{c} binary" for c in ("ids", "training", "docs", "words", "contexts", "places"))
+    by_pair = stored(rows.mapInArrow(pack, f"part long, {blobs}").repartition(n_parts, "part").sortWithinPartitions("part")
+                     .mapInArrow(count_pairs, PARTS), "bigrams")
 
     def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((size + 1) * (size + 1), dtype=np.int64)
@@ -239,45 +285,42 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     pairs = np.zeros((size + 1) * (size + 1), dtype=np.int64)
     for r in rows.where("training").mapInArrow(frequent_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         pairs[r["pair"]] = r["n"]
-    pairs = pairs.reshape(size + 1, size + 1)
-    model.context_counts, model.pairs = pairs[:size].sum(axis=1), pairs[:size, :size]
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in whole_partitions(batches):
-            _, _, contexts, counts, pair_counts, first = partition_tokens(held)
-            first = first[(contexts[first] < size) & (pair_counts[first] > 0)]
-            yield pair_summary(contexts[first], pair_counts[first], model.unigram(counts[first]))
-
-    summary = np.zeros((3, size * (RELIABLE + 2)))
-    for r in (by_word.repartition(n_parts, "part").sortWithinPartitions("part")
-              .mapInArrow(summarise, "key long, types double, n double, unigrams double")
-              .groupBy("key").agg(F.sum("types"), F.sum("n"), F.sum("unigrams")).collect()):
-        summary[:, r[0]] += r[1:]
-    context, word = np.nonzero(model.pairs)
-    own = pair_summary(context, model.pairs[context, word], model.unigram(model.word_counts)[word])
-    summary[:, own["key"].to_numpy()] += [own[c].to_numpy() for c in ("types", "n", "unigrams")]
-    types, n, unigrams = summary.reshape(3, size, RELIABLE + 2)
-    model.pair_discounts = discounts(types.sum(axis=0))
-    kept = (n * model.pair_discounts).sum(axis=1) / np.maximum(1, model.context_counts)
-    model.backoff = np.where(model.context_counts > 0, (1 - kept) / np.maximum(1 - unigrams.sum(axis=1), 1e-300), 1.0)
-
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in whole_partitions(batches):
-            ids, doc, contexts, counts, pair_counts, _ = partition_tokens(held)
-            yield sums(ids, doc, np.ones(len(doc)), counts > 0, model.base(counts),
-                       model.log_probability(contexts, pair_counts, counts))
+    model.pairs = pairs.reshape(size + 1, size + 1)[:size, :size]
+
+    frequent = [(int(w), int(n.sum()), *[int((n == r).sum()) for r in range(1, RELIABLE + 2)],
+                 float(model.unigram(model.word_counts)[n > 0].sum())) for w, n in zip(model.words.view(np.int64), model.pairs)]
+    fields = ["word", "n_tokens", *CLASSES, "unigrams"]
+    among = docs.sparkSession.createDataFrame(frequent, ", ".join(f"{c} {'double' if c == 'unigrams' else 'long'}" for c in fields))
+    contexts = by_pair.where("doc_id IS NULL").select(fields).union(among)
+    types = contexts.agg(*[F.sum(c) for c in CLASSES]).first()
+    model.pair_discounts = pair_discounts(np.array([0, *types], dtype=float))
+    weights = lambda of: of.groupBy("word").agg(*[F.sum(c).alias(c) for c in fields[1:]]).where("n_tokens > 0").select(
+        F.col("word").alias("context"), weight(model.pair_discounts).alias("weight"))
+    is_frequent = F.col("word").isin([w for w, *_ in frequent])
+    known = {r["context"]: r["weight"] for r in weights(contexts.where(is_frequent)).collect()}
+    # After a context outside the training text, a word has its unigram probability.
+    model.weights = np.array([known.get(w, 0.0) for w, *_ in frequent])
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, _, doc, context, place, _ in parts(batches, model):
-            own = place < size
+            own = (place < size) & (context < size)
             doc, context, place = doc[own], context[own], place[own]
-            counts = model.word_counts[place]
-            pair_counts = np.where(context < size, model.pairs[np.minimum(context, size - 1), place], 0)
-            yield sums(ids, doc, np.ones(len(doc)), counts > 0, model.base(counts),
-                       model.log_probability(context, pair_counts, counts))
-
+            counts, pair_counts = model.word_counts[place], model.pairs[context, place]
+            rest = np.where(pair_counts > 0, np.log10(model.pair_discounts[np.minimum(pair_counts, RELIABLE + 1)],
+                                                      where=pair_counts > 0, out=np.zeros(len(doc))), model.weights[context])
+            yield sums(SUMS, ids, doc, n_known=counts > 0, base=model.base(counts), score=model.partial(pair_counts, counts) + rest)
+
+    names = [c.split()[0] for c in SUMS.split(", ")]
+    by_class = sum(F.col(c) * float(np.log10(model.pair_discounts[r])) for r, c in enumerate(CLASSES, 1))
+    new = by_pair.where("word IS NOT NULL AND doc_id IS NOT NULL").select("word", "doc_id", "n_tokens")
+    # Frequent contexts have many rows, so their weights go to the rows and not the rows to them.
+    few = F.broadcast(docs.sparkSession.createDataFrame(list(known.items()), "context long, weight double"))
+    weighted = new.where(is_frequent).join(few, F.col("word") == F.col("context")).union(
+        new.where(~is_frequent).join(weights(contexts.where(~is_frequent)), F.col("word") == F.col("context")))
+    zero = F.lit(0).cast("long")
     scored = rows.mapInArrow(score_frequent, SUMS).union(
-        by_word.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(score_rare, SUMS))
+        by_pair.where("word IS NULL").withColumn("score", F.col("score") + by_class).select(names)).union(
+        weighted.select("doc_id", zero, zero, F.lit(0.0), F.col("weight") * F.col("n_tokens")))
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score")).withColumn(

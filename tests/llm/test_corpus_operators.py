@@ -128,7 +128,7 @@ def test_toxicity_is_learnt_and_holds_on_unseen_documents(spark):
 
 def test_language_scores_follow_the_definitions_and_probabilities_sum_to_one(spark, monkeypatch):
     monkeypatch.setattr(katz, "PARTITION_TOKENS", 300)
-    monkeypatch.setattr(katz, "CONTEXT_SHARE", 0.03)
+    monkeypatch.setattr(katz, "FREQUENT_SHARE", 0.03)
     chance = random.Random(8)
     rare = ["".join(chance.choices("abcd", k=4)) for _ in range(400)]
     draw = lambda n: " ".join(chance.choice(WORDS if chance.random() < 0.6 else rare) for _ in range(n))
@@ -140,14 +140,12 @@ def test_language_scores_follow_the_definitions_and_probabilities_sum_to_one(spa
         two.update(zip([None, *ws], ws))
     total, distinct = sum(one.values()), len(one)
 
-    def factors(counts):
+    def factors(counts, discounts):
         n = Counter(counts.values())
-        d = katz.discounts(np.array([0, *[n[r] for r in range(1, katz.RELIABLE + 2)]], dtype=float))
+        d = discounts(np.array([0, *[n[r] for r in range(1, katz.RELIABLE + 2)]], dtype=float))
         return lambda c: d[min(c, katz.RELIABLE + 1)]
 
-    contexts = {w for w in one if one[w] >= 0.03 * total} | {None}
-    two = Counter({k: c for k, c in two.items() if k[0] in contexts})
-    d1, d2 = factors(one), factors(two)
+    d1, d2 = factors(one, katz.discounts), factors(two, katz.pair_discounts)
     unknown = 1 - sum(d1(c) * c for c in one.values()) / total
     single = lambda w: d1(one[w]) * one[w] / total if w in one else unknown
     after = defaultdict(dict)
@@ -155,7 +153,7 @@ def test_language_scores_follow_the_definitions_and_probabilities_sum_to_one(spa
         after[h][w] = c
 
     def probability(h, w):
-        if h not in contexts:
+        if h not in one:
             return single(w)
         n = sum(after[h].values())
         if w in after[h]:
@@ -163,7 +161,7 @@ def test_language_scores_follow_the_definitions_and_probabilities_sum_to_one(spa
         left = 1 - sum(d2(c) * c for c in after[h].values()) / n
         return left / (1 - sum(single(x) for x in after[h])) * single(w)
 
-    for h in [None, *list(contexts)[:3], rare[0]]:
+    for h in [None, *WORDS[:3], *rare[:3], "never seen"]:
         assert sum(probability(h, w) for w in [*one, "never seen"]) == pytest.approx(1)
     got = katz.score(table(spark, rows), "doc_id % 4 <> 0").collect()
     assert len(got) == len(rows)
