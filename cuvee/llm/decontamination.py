@@ -34,9 +34,9 @@ def words_of(text: str | None) -> np.ndarray:
 
 
 def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word and n-gram hashes of each item of at least ``SEED`` words."""
+    """The word and n-gram hashes of each item that has words; a shorter item is one n-gram."""
     for batch in batches:
-        words = [(i, w) for i, w in zip(batch[0].to_pylist(), map(words_of, batch[1].to_pylist())) if len(w) >= SEED]
+        words = [(i, w) for i, w in zip(batch[0].to_pylist(), map(words_of, batch[1].to_pylist())) if len(w)]
         yield pa.RecordBatch.from_arrays([
             pa.array([i for i, _ in words], pa.int64()), pa.array([w.tobytes() for _, w in words], pa.binary()),
             pa.array([shingles(w, SEED).view(np.int64) for _, w in words], pa.list_(pa.int64()))],
@@ -75,13 +75,27 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
+def short_lines(text: str | None) -> Iterator[tuple[int, np.uint64]]:
+    """Where each line of fewer words than a seed begins, in words, and its hash."""
+    begin = 0
+    for line in (text or "").split("\n"):
+        words = words_of(line)
+        if 0 < len(words) < SEED:
+            yield begin, shingles(words, SEED)[0]
+        begin += len(words)
+
+
 def search(batches: Iterator[pa.RecordBatch], items: Items, reach: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
     """Align each document with the items it shares an n-gram with, around the shared n-grams."""
     maybe = np.zeros(1 << 16, dtype=bool)
     maybe[items.grams & np.uint64(0xFFFF)] = True
+    any_short = any(len(w) < SEED for w in items.words)
     for batch in batches:
         rows = []
         for doc, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+            for begin, line in short_lines(text) if any_short else ():
+                first, last = (np.searchsorted(items.grams, line, side) for side in ("left", "right"))
+                rows.extend((doc, items.ids[i], begin, 1.0) for i in items.owners[first:last])
             words = words_of(text)
             grams = shingles(words, SEED)
             at = np.flatnonzero(maybe[grams & np.uint64(0xFFFF)])
@@ -111,8 +125,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     Returns one row per document and item: doc_id, item_id, near_word (where the
     passage begins, at most an item's length early) and similarity. Words are in
     lower case and without punctuation. Null texts hold nothing. Items under five
-    words are too short to tell a copy from chance and are not searched for; equal
-    items are all reported.
+    words are too short to tell a copy inside a sentence from chance; they are found
+    where they are a whole line or text. Equal items are all reported.
     """
     items = stored(benchmark.select(F.col("item_id").cast("long"), "text")
                    .mapInArrow(item_words, "item_id long, item binary, grams array<long>"), "items")

@@ -91,6 +91,13 @@ def test_evenly_edited_copies_are_found_beside_exact_ones(spark, monkeypatch, ev
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1), (2, 2), (3, 3), (10, 0), (11, 1)]
 
 
+def test_short_benchmark_items_are_found_as_whole_lines(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "Paris"), (3, "who wrote it"), (4, "?"), (5, prose(3, 30))], "item_id long, text string")
+    rows = [(1, prose(1, 40) + "\nwho wrote it\r\n" + prose(2, 9)), (2, "Paris."), (3, "They asked who wrote it in Paris, and left."), (4, None)]
+    got = decontamination.contaminated(table(spark, rows), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["near_word"], r["similarity"]) for r in got) == [(1, 1, 40, 1), (1, 3, 40, 1), (2, 2, 0, 1)]
+
+
 def test_alignment_matches_the_textbook_recursion():
     chance = np.random.default_rng(2)
     for _ in range(50):
