@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def unit_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:
@@ -37,6 +38,9 @@ def unit_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 def search_units(rows: DataFrame, units: int, search: Callable[[Iterator[tuple[pa.Table, pa.RecordBatch]]], Iterator[pa.RecordBatch]],
                  schema: str) -> DataFrame:
-    """Run ``search`` on every ``unit`` of the rows; those with ``query`` are its queries, the others its index."""
-    return (rows.repartition(max(1, units), "unit").sortWithinPartitions("unit", "query")
+    """Run ``search`` on every ``unit`` of the rows, a number from 0 to ``units`` - 1.
+
+    Rows with ``query`` are queries on their unit, the others its index. Each unit is one task.
+    """
+    return (rows.repartitionById(max(1, units), F.col("unit").cast("int")).sortWithinPartitions("unit", "query")
             .mapInArrow(lambda batches: search(unit_queries(batches)), schema))
