@@ -17,7 +17,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (SparkSession.builder.master("local[4]")
