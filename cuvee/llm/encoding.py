@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
 Natural text repeats its words, and encoding a word is far slower than looking
-it up. Each Python worker therefore remembers the ids of the words it has seen.
+it up. Each task therefore remembers the ids of the words it has seen.
 The ids of a text are the same as the library gives for the whole text; a text
 in which white space could join its neighbours into one token is encoded whole.
 """
@@ -9,13 +9,15 @@ in which white space could join its neighbours into one token is encoded whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered by one worker, in two halves: when the newer half is full, it replaces the older one.
+# Words remembered by one task, in two halves: when the newer half is full, it replaces the older one.
 MAX_WORDS = 1_000_000
 # Bytes of text encoded together; a longer text is encoded on its own.
 SLICE = 8 << 20
@@ -33,8 +35,8 @@ class WordEncoder:
     as byte-level vocabularies do; otherwise white space only separates words.
     """
 
-    def __init__(self, path: str, spaced: bool):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer: Tokenizer, spaced: bool):
+        self.tokenizer = tokenizer
         self.spaced = spaced
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -102,11 +104,18 @@ class WordEncoder:
             yield self._whole(texts[i].as_py()) if whole else bytes(data[at[i]:at[i + 1]])
 
 
-_encoders: dict[tuple[str, bool], WordEncoder] = {}
+@cache
+def loaded(path: str) -> Tokenizer:
+    """This worker's copy of a tokenizer."""
+    return Tokenizer.from_file(path)
 
 
-def encoder(path: str, spaced: bool) -> WordEncoder:
-    """This worker's encoder for a tokenizer file."""
-    if (path, spaced) not in _encoders:
-        _encoders[path, spaced] = WordEncoder(path, spaced)
-    return _encoders[path, spaced]
+@contextmanager
+def encoder(path: str, spaced: bool) -> Iterator[WordEncoder]:
+    """An encoder for one task. Its memory is free again afterwards, since the worker stays for other work."""
+    own = WordEncoder(loaded(path), spaced)
+    try:
+        yield own
+    finally:
+        own.known, own.older = {}, {}
+        pa.default_memory_pool().release_unused()

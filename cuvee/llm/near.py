@@ -31,8 +31,9 @@ HASHES = BANDS * BAND_ROWS
 # Values compared before each look at the posterior, and the probability at which a pair is dropped.
 LOOK = 25
 TOLERANCE = 1e-5
-# Members of a group compared in one go; a larger group is split into blocks, and each pair of blocks is a unit.
-BLOCK = 1000
+# Members of a group compared in one go, and the bytes of their shingle sets. A larger group is split into blocks,
+# and each pair of blocks is a unit.
+BLOCK, BLOCK_BYTES = 1000, 16 << 20
 
 
 def least_matches(threshold: float, tolerance: float) -> list[tuple[int, int]]:
@@ -137,12 +138,12 @@ def similar(batches: Iterator[pa.RecordBatch], verify: bool) -> Iterator[pa.Reco
                                          ["doc_id", "links", "root"])
 
 
-def whole_units(batches: Iterator[pa.RecordBatch], rows: int = 4 * BLOCK) -> Iterator[pa.Table]:
-    """Join record batches into tables that never cut a unit in two."""
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join record batches into tables that never cut a unit in two, each little larger than a unit may be."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b.slice(at, BLOCK // 4 or 1) for b in batches for at in range(0, b.num_rows, BLOCK // 4 or 1)):
         held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
+        if sum(b.num_rows for b in held) >= 2 * BLOCK or sum(b.nbytes for b in held) >= 2 * BLOCK_BYTES:
             table = pa.Table.from_batches(held)
             unit = table["unit"].to_numpy()
             cut = int(np.argmax(unit == unit[-1]))
@@ -155,8 +156,9 @@ def whole_units(batches: Iterator[pa.RecordBatch], rows: int = 4 * BLOCK) -> Ite
 
 def compared(members: DataFrame, verify: bool) -> DataFrame:
     """Compare the members of each ``group``, in units of bounded size."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    size = F.octet_length("shingles") if verify else F.lit(0)
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum(size).alias("bytes")).where("n > 1")
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = (members.join(sizes, "group").withColumn("blocks", blocks)
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))

@@ -81,7 +81,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     packed as often as they occur.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, levels = encoder(tokenizer, spaced=True).encode, Levels(window)
+        levels = Levels(window)
         number = TaskContext.get().partitionId() << 33
         end = np.array([end_id], dtype="<u4").tobytes()
         rows: list[tuple] = []
@@ -102,8 +102,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
             rows.clear()
             return batch
 
-        for batch in batches:
-            for doc, ids in zip(batch[0].to_pylist(), encode(batch[1])):
+        with encoder(tokenizer, spaced=True) as words:
+            for doc, ids in ((doc, ids) for batch in batches for doc, ids in zip(batch[0].to_pylist(), words.encode(batch[1]))):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):

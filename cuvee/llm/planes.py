@@ -29,13 +29,21 @@ BLOCK = 1 << 16
 PLANES = 4
 FILES = "path string, first long, n_docs long, n_ids long"
 RECORDS = "doc_id long, start long, ids binary"
+# Names of file systems in Spark that Arrow calls otherwise.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
-def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system and path for a URI as Spark writes it."""
+def arrow_uri(path: str) -> str:
+    """A path as Spark writes it, as a URI that Arrow knows."""
     if path.startswith("file:/") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
-    return pa.fs.FileSystem.from_uri(path)
+    scheme, colon, rest = path.partition("://")
+    return SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system that holds a path, and the path in it."""
+    return pa.fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def packed_table(table: pa.Table) -> bytes:
@@ -134,14 +142,13 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> Data
     files before. A null text has only the end id.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, spaced=False).encode
         end = np.array([end_id], dtype="<u4").tobytes()
         task = TaskContext.get()
         path = f"{folder}/ids-{task.partitionId():06d}-{task.taskAttemptId()}"
         system, name = file_system(path)
         writer = None
-        for batch in batches:
-            for doc, ids in zip(batch[0].to_pylist(), encode(batch[1])):
+        with encoder(tokenizer, spaced=False) as words:
+            for doc, ids in ((doc, ids) for batch in batches for doc, ids in zip(batch[0].to_pylist(), words.encode(batch[1]))):
                 if writer is None:
                     system.create_dir(name.rpartition("/")[0], recursive=True)
                     writer = Writer(system.open_output_stream(name))

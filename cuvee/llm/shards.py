@@ -19,15 +19,13 @@ SLOTS = 4096
 TOLERANCE = 0.001
 # Bytes that a row takes besides its text.
 ROW_BYTES = 16
-# A group of equal texts stays in one slot up to this share of a shard's bytes.
-GROUP_SHARE = 0.05
 
 
 def slot_rows(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     """Each document with its size, the crc32 of its text, and its virtual slot.
 
-    Equal texts share a slot. Only a group of copies too large for that is dealt
-    out by document id; there are at most ``shards / GROUP_SHARE`` such groups.
+    Equal texts share a slot. Only a group of copies with more bytes than a shard
+    should hold is dealt out by document id; there are fewer such groups than shards.
     """
     rows = whole_texts(docs).select(
         "doc_id", (F.octet_length("text") + F.lit(ROW_BYTES)).cast("long").alias("size"),
@@ -35,7 +33,7 @@ def slot_rows(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     rows = stored(rows, "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
     large = (rows.groupBy("group").agg(F.sum("size").alias("bytes"))
-             .where(F.col("bytes") > total * GROUP_SHARE / shards).select("group", F.lit(True).alias("large")))
+             .where(F.col("bytes") > total / shards).select("group", F.lit(True).alias("large")))
     salt = F.when(F.col("large"), F.col("doc_id")).otherwise(0)
     return (rows.join(F.broadcast(large), "group", "left")
             .select("doc_id", "size", "text_crc32",

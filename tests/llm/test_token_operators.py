@@ -33,7 +33,7 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaced, monkeypatc
     chance = random.Random(1)
     texts = ["".join(chance.choices(PARTS, k=chance.randint(0, 14))) for _ in range(4000)] + [None, prose(1, 500)]
     want = [e.ids for e in tokenizer(name).encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    encoder = WordEncoder(tokenizer_file(name), spaced)
+    encoder = WordEncoder(tokenizer(name), spaced)
     for slice_bytes, max_words in ((encoding.SLICE, encoding.MAX_WORDS), (500, 200)):
         monkeypatch.setattr(encoding, "SLICE", slice_bytes)
         monkeypatch.setattr(encoding, "MAX_WORDS", max_words)
@@ -96,3 +96,10 @@ def test_empty_tables(spark):
     none = table(spark, [])
     assert packing.pack(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
     assert planes.round_trip(none, tokenizer_file("word_bpe_49k.json"), 2).count() == 0
+
+
+def test_token_files_can_lie_in_any_file_system_that_spark_names():
+    known = {"/data/ids": "/data/ids", "file:/data/ids": "file:///data/ids", "file:///data/ids": "file:///data/ids", "hdfs://host:9000/ids": "hdfs://host:9000/ids",
+             "s3a://bucket/ids": "s3://bucket/ids", "s3://bucket/ids": "s3://bucket/ids", "gs://bucket/ids": "gs://bucket/ids",
+             "abfss://box@account.dfs.core.windows.net/ids": "abfss://box@account.dfs.core.windows.net/ids"}
+    assert {path: planes.arrow_uri(path) for path in known} == known
