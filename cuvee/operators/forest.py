@@ -25,8 +25,8 @@ from cuvee.session import broadcast_if_small
 from cuvee.spec import WINE, FeatureSpec
 
 DEFAULT_SEED = 42
-# Partitions of the training rows; part of what defines a model, like the seed.
-TRAINING_PARTITIONS = 32
+# Training rows in one partition: at least so many while there are few partitions, and about so many in a large table.
+SMALL_PARTITION, LARGE_PARTITION, FEW_PARTITIONS = 8_000, 2_000_000, 32
 
 # The forest's settings: Spark's defaults for a classification forest, pinned here.
 FOREST_PARAMS = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="gini",
@@ -55,8 +55,8 @@ def build_pipeline(spec: FeatureSpec = WINE, learner: str = "forest",
     return Pipeline(stages=[assembler, clf])
 
 
-def check_training_labels(train: DataFrame, spec: FeatureSpec = WINE) -> None:
-    """Fail unless there is at least one row and every label is a whole grade in 0..99."""
+def check_training_labels(train: DataFrame, spec: FeatureSpec = WINE) -> int:
+    """Fail unless there is at least one row and every label is a whole grade in 0..99; returns the number of rows."""
     lab = F.col(spec.label).cast("double")
     bad = lab.isNull() | F.isnan(lab) | (lab != F.floor(lab)) | (lab < 0) | (lab > 99)
     row = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("n_bad")).first()
@@ -64,6 +64,16 @@ def check_training_labels(train: DataFrame, spec: FeatureSpec = WINE) -> None:
         raise ValueError("cannot train on an empty table")
     if row["n_bad"] > 0:
         raise ValueError(f"{row['n_bad']} training rows have a label that is not a whole grade in 0..99")
+    return row["n"]
+
+
+def training_partitions(rows: int) -> int:
+    """How many partitions the training rows are dealt into; it follows from their number alone.
+
+    A small table is spread over a few dozen tasks. In a larger one each task keeps
+    about the same number of rows, some 200 MB, so memory and cores don't limit its size.
+    """
+    return max(1, min(FEW_PARTITIONS, -(-rows // SMALL_PARTITION)), -(-rows // LARGE_PARTITION))
 
 
 def clamp_infinite(x: F.Column) -> F.Column:
@@ -81,7 +91,7 @@ def clamp_infinite(x: F.Column) -> F.Column:
 
 
 def fit(train: DataFrame, spec: FeatureSpec = WINE, learner: str = "forest",
-        seed: int = DEFAULT_SEED, check_labels: bool = True, partitions: int = TRAINING_PARTITIONS,
+        seed: int = DEFAULT_SEED, check_labels: bool = True, partitions: int | None = None,
         **params) -> PipelineModel:
     """Fit assembler and classifier on raw rows with the label column of ``spec``.
 
@@ -91,20 +101,19 @@ def fit(train: DataFrame, spec: FeatureSpec = WINE, learner: str = "forest",
     source.
 
     The learner draws its samples per partition. Rows are therefore dealt by a
-    hash of their values into ``partitions`` partitions and sorted there, so the
-    model depends on the rows, the seed and the parameters alone, not on how the
-    input is stored or how many cores there are. Raise ``partitions`` for tables
-    whose share of one partition would not fit in a task's memory. ``params`` go to
-    the classifier; ``weightCol`` names a column of row weights.
+    hash of their values into partitions and sorted there, so the model depends on
+    the rows, the seed and the parameters alone, not on how the input is stored or
+    how many cores there are. The number of partitions follows from that of the rows;
+    ``partitions`` sets another one, which may give slightly different trees.
+    ``params`` go to the classifier; ``weightCol`` names a column of row weights.
     """
     rows = train.select(*[clamp_infinite(F.col(c).cast("double")).alias(c) for c in spec.features],
                         F.col(spec.label).cast("double").alias(spec.label),
                         *[params[c] for c in ("weightCol",) if c in params])
-    rows = (rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    n_rows = check_training_labels(rows, spec) if check_labels else rows.count() if partitions is None else 0
+    rows = (rows.repartition(partitions or training_partitions(n_rows), *rows.columns).sortWithinPartitions(*rows.columns)
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        if check_labels:
-            check_training_labels(rows, spec)
         return build_pipeline(spec, learner, seed, **params).fit(rows)
     finally:
         rows.unpersist()

@@ -25,13 +25,16 @@ def _deliveries(spark: SparkSession, uri: str, role: str) -> tuple[DataFrame, Da
 
 def train_from_files(spark: SparkSession, train_uri: str, validation_uri: str, model_uri: str,
                      overwrite: bool = False, strict: bool = False,
-                     quarantine_uri: str | None = None) -> DataFrame:
-    """Train on the files under ``train_uri``, save to ``model_uri``, return validation accuracy."""
+                     quarantine_uri: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Train on the files under ``train_uri``, save to ``model_uri``, return validation accuracy.
+
+    ``partitions`` sets the number of training partitions, which else follows from that of the rows.
+    """
     d_train, l_train = _deliveries(spark, train_uri, "training")
     d_val, l_val = _deliveries(spark, validation_uri, "validation")
     _, acc = files.train_from_deliveries(d_train.unionByName(d_val), l_train.unionByName(l_val),
                                          model_uri, overwrite=overwrite, strict=strict,
-                                         quarantine_path=quarantine_uri)
+                                         quarantine_path=quarantine_uri, partitions=partitions)
     return acc
 
 

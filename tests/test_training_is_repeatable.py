@@ -21,6 +21,15 @@ def test_shuffled_and_repartitioned_rows_give_the_same_forest(spark, small):
     assert trees(one) == trees(other)
 
 
+def test_training_partitions_follow_from_the_number_of_rows(spark, small, monkeypatch):
+    counts = [0, 1, 8_000, 90_000, 1_000_000, 10**9, 10**12]
+    assert [forest.training_partitions(n) for n in counts] == [1, 1, 1, 12, 32, 500, 500_000]
+    monkeypatch.setattr(forest, "SMALL_PARTITION", 100)
+    rows = quality.usable_rows(spark, small, "training")
+    own = forest.fit(rows)
+    assert trees(own) == trees(forest.fit(rows, partitions=forest.training_partitions(rows.count()))) != trees(forest.fit(rows, partitions=2))
+
+
 def test_a_changed_table_gives_a_new_model(spark, small, scratch):
     rows = spark.read.parquet(f"{small}/wine_samples.parquet")
     rows.write.parquet(f"{scratch}/wine_samples.parquet")
