@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written
 as Parquet and read again as the documents of the next stage. All stages but the
-last return the columns they were given.
+last return the columns they were given, whatever their names.
+
+Documents with a null or empty text pass through the filters, and so do repeated
+rows: rows that repeat a document id are kept or dropped together. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,14 +26,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the lines that many documents share; a document left without text goes."""
-    kept = lines.drop_shared_lines(docs).where("n_dropped > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text").alias("_text")).dropDuplicates(["_id"])
-    changed = docs.join(kept, F.col("doc_id") == F.col("_id"), "left").where("_id IS NULL OR trim(_text) <> ''")
-    text = F.coalesce("_text", "text")
-    columns = [text.alias("text") if c == "text" else F.when(F.col("_id").isNull(), F.col(c)).otherwise(
-        F.char_length("_text")).cast(kind).alias(c) if c == "n_chars" else F.col(c) for c, kind in docs.dtypes]
-    return changed.select(*columns)
+    """Drop the lines that many documents share; a document that has only white space left goes.
+
+    ``n_chars``, if there is such a column, follows the text.
+    """
+    text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    # Rows with the same id but different texts are different documents here.
+    rows = docs.select(F.struct("doc_id", text_hash.alias("hash")).alias("doc_id"), "text")
+    found = lines.drop_shared_lines(rows).where("n_dropped > 0").dropDuplicates(["doc_id"])
+    kept = stored(found.select("doc_id.doc_id", "doc_id.hash", "text"), "shortened")
+    changed = docs.join(kept, (docs["doc_id"] == kept["doc_id"]) & (text_hash == kept["hash"]), "left").where(
+        kept["doc_id"].isNull() | kept["text"].rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": kept["text"], "n_chars": F.char_length(kept["text"])}
+    return changed.select(*[F.when(kept["doc_id"].isNotNull(), new[c].cast(kind)).otherwise(docs[c]).alias(c) if c in new else docs[c]
+                            for c, kind in docs.dtypes])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +59,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents whose id is not among those found."""
-    ids = stored(found.select(F.col("doc_id").alias("_id")).distinct(), "removed")
-    return docs.join(ids, F.col("doc_id") == F.col("_id"), "left_anti")
+    ids = stored(found.select("doc_id").distinct(), "removed")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 STAGES = [
