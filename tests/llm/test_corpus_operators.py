@@ -79,18 +79,37 @@ def test_benchmark_items_are_found_exact_and_edited(spark):
     assert decontamination.contaminated(table(spark, rows), bench.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("every", [6, 7])
+@pytest.mark.parametrize("every", [3, 4, 5, 7])
 @pytest.mark.parametrize("block", [40, decontamination.BLOCK])
 def test_evenly_edited_copies_are_found_beside_exact_ones(spark, monkeypatch, every, block):
     monkeypatch.setattr(decontamination, "BLOCK", block)
     items = [(i, prose(700 + i, 42)) for i in range(4)]
-    # Made-up edits: every sixth or seventh word is replaced.
+    # Made-up edits: every third to seventh word is replaced.
     changed = [" ".join("edit" if n % every == every - 1 else w for n, w in enumerate(plain_words(t))) for _, t in items]
     rows = [(i, prose(i, 50) + " " + t + " " + prose(i + 9, 50)) for i, t in enumerate(changed)] + [(10, items[0][1]), (11, items[1][1])]
     got = decontamination.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1), (2, 2), (3, 3), (10, 0), (11, 1)]
 
 
+def test_copies_match_an_alignment_of_every_document_with_every_item(spark):
+    chance = random.Random(12)
+    items = [(i, prose(800 + i, chance.choice([5, 6, 9, 14, 25, 60]))) for i in range(30)]
+    rows = [(i, prose(i, 60)) for i in range(40)]
+    for i in range(200):
+        # Made-up edits: words replaced, added and left out.
+        words = plain_words(items[i % 30][1])
+        for _ in range(chance.randint(0, len(words) // 3)):
+            at = chance.randrange(len(words))
+            words[at:at + 1] = chance.choice([["edit"], ["edit"], [words[at], "more"], []]) if len(words) > 1 else words
+        rows.append((100 + i, prose(i, 30) + "\n" + " ".join(words) + "\n" + prose(i + 1, 30)))
+    want = {(doc, item) for doc, text in rows for item, own in items
+            if decontamination.alignment(decontamination.words_of(own), decontamination.words_of(text)) >= 0.5}
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got <= want and len(got) >= 0.95 * len(want) and len(want) > 150
+    planted = {(100 + i, items[i % 30][0]) for i in range(200)} & want
+    assert len(got & planted) >= 0.98 * len(planted)
+
+
 def test_short_benchmark_items_are_found_as_whole_lines(spark):
     items = spark.createDataFrame([(1, "Who wrote it?"), (2, "Paris"), (3, "who wrote it"), (4, "?"), (5, prose(3, 30))], "item_id long, text string")
     rows = [(1, prose(1, 40) + "\nwho wrote it\r\n" + prose(2, 9)), (2, "Paris."), (3, "They asked who wrote it in Paris, and left."), (4, None)]
