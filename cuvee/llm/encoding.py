@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words remembered by one task, in two halves: when the newer half is full, it replaces the older one.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 # Bytes of text encoded together; a longer text is encoded on its own.
-SLICE = 8 << 20
+SLICE = 3 << 20
 # New words are encoded in groups, each as one text with bars between its words.
 GROUP = 50
 # Groups encoded at a time: the library's results take far more memory than the ids.
