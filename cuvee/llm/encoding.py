@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
 Natural text repeats its words, and encoding a word is far slower than looking
-it up. Each task therefore remembers the ids of the words it has seen.
+it up. Each Python worker therefore remembers the ids of the words it has seen.
 The ids of a text are the same as the library gives for the whole text; a text
 in which white space could join its neighbours into one token is encoded whole.
 """
@@ -17,10 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered by one task, in two halves: when the newer half is full, it replaces the older one.
-MAX_WORDS = 400_000
+# Words remembered by one worker, in two halves: when the newer half is full, it replaces the older one.
+MAX_WORDS = 500_000
 # Bytes of text encoded together; a longer text is encoded on its own.
-SLICE = 3 << 20
+SLICE = 4 << 20
 # New words are encoded in groups, each as one text with bars between its words.
 GROUP = 50
 # Groups encoded at a time: the library's results take far more memory than the ids.
@@ -105,17 +105,15 @@ class WordEncoder:
 
 
 @cache
-def loaded(path: str) -> Tokenizer:
-    """This worker's copy of a tokenizer."""
-    return Tokenizer.from_file(path)
+def loaded(path: str, spaced: bool) -> WordEncoder:
+    """This worker's encoder for a tokenizer file."""
+    return WordEncoder(Tokenizer.from_file(path), spaced)
 
 
 @contextmanager
 def encoder(path: str, spaced: bool) -> Iterator[WordEncoder]:
-    """An encoder for one task. Its memory is free again afterwards, since the worker stays for other work."""
-    own = WordEncoder(loaded(path), spaced)
+    """An encoder for one task. It remembers words for the worker's next tasks, but keeps no buffers."""
     try:
-        yield own
+        yield loaded(path, spaced)
     finally:
-        own.known, own.older = {}, {}
         pa.default_memory_pool().release_unused()
