@@ -25,7 +25,7 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return ("null",)
     if isinstance(v, float):
         if math.isnan(v):
