@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words remembered by one worker, in two halves: when the newer half is full, it replaces the older one.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 # Bytes of text encoded together; a longer text is encoded on its own.
-SLICE = 4 << 20
+SLICE = 8 << 20
 # New words are encoded in groups, each as one text with bars between its words.
 GROUP = 50
 # Groups encoded at a time: the library's results take far more memory than the ids.
@@ -33,9 +33,12 @@ class WordEncoder:
 
     ``spaced`` says that the vocabulary keeps a space with the word after it,
     as byte-level vocabularies do; otherwise white space only separates words.
+    ``memory`` is the share of the usual memory for remembered words and for slices
+    of text; with less of it, more words are encoded again.
     """
 
-    def __init__(self, tokenizer: Tokenizer, spaced: bool):
+    def __init__(self, tokenizer: Tokenizer, spaced: bool, memory: float = 1):
+        self.memory = memory
         self.tokenizer = tokenizer
         self.spaced = spaced
         self.known: dict[str, bytes] = {}
@@ -70,7 +73,7 @@ class WordEncoder:
     def _ids(self, words: list[str]) -> list[bytes | None]:
         """The ids of distinct words, or None for those that white space may join to others."""
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > MAX_WORDS // 2:
+        if len(self.known) + len(new) > self.memory * MAX_WORDS // 2:
             self.older, self.known, new = self.known, {}, words
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         self._learn({w for w in new if w not in self.known})
@@ -79,7 +82,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
         texts = pc.fill_null(texts, "")
-        place = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE
+        place = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // int(self.memory * SLICE)
         cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(texts)]
         for begin, end in zip(cuts, cuts[1:]):
             yield from self._encode_slice(texts[begin:end])
@@ -105,15 +108,15 @@ class WordEncoder:
 
 
 @cache
-def loaded(path: str, spaced: bool) -> WordEncoder:
+def loaded(path: str, spaced: bool, memory: float = 1) -> WordEncoder:
     """This worker's encoder for a tokenizer file."""
-    return WordEncoder(Tokenizer.from_file(path), spaced)
+    return WordEncoder(Tokenizer.from_file(path), spaced, memory)
 
 
 @contextmanager
-def encoder(path: str, spaced: bool) -> Iterator[WordEncoder]:
+def encoder(path: str, spaced: bool, memory: float = 1) -> Iterator[WordEncoder]:
     """An encoder for one task. It remembers words for the worker's next tasks, but keeps no buffers."""
     try:
-        yield loaded(path, spaced)
+        yield loaded(path, spaced, memory)
     finally:
         pa.default_memory_pool().release_unused()

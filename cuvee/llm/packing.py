@@ -70,7 +70,7 @@ class Levels:
             yield sequence
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID, memory: float = 1) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``window`` ids.
 
     A document is the ids of its text and then ``end_id``; a null text has only the
@@ -78,7 +78,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     (unsigned, 32 bits, little-endian), doc_tokens, sequence_id, and offset in the
     sequence. Every task packs the rows it reads with levels of its own, so nothing
     is shuffled and each task leaves one sequence to pad at most. Repeated rows are
-    packed as often as they occur.
+    packed as often as they occur. With a ``memory`` under 1 the encoder of each
+    worker takes that share of its usual memory, and more time; the ids are the same.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(window)
@@ -102,7 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
             rows.clear()
             return batch
 
-        with encoder(tokenizer, spaced=True) as words:
+        with encoder(tokenizer, spaced=True, memory=memory) as words:
             for doc, ids in ((doc, ids) for batch in batches for doc, ids in zip(batch[0].to_pylist(), words.encode(batch[1]))):
                 ids += end
                 total = len(ids) // 4
