@@ -18,6 +18,9 @@ from cuvee.llm import decontamination, lines, near, packing, toxicity
 from cuvee.llm.jobs import tokenizer_file
 from cuvee.llm.tables import read_table, stored
 
+# The share of its usual memory that the token encoder gets.
+PACKING_MEMORY = 0.35
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents whose toxicity score is 0.5 or more."""
@@ -53,8 +56,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize and pack what is left; the result is one row per piece of a sequence."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Tokenize and pack what is left; the result is one row per piece of a sequence.
+
+    The workers still hold memory of earlier stages, so the encoder takes less than usual.
+    """
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), memory=PACKING_MEMORY)
 
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
