@@ -1,4 +1,4 @@
-"""Jobs that keep the samples table trustworthy: its history of grades, and its unusual rows."""
+"""Jobs that keep the samples table trustworthy: its history of grades, unusual rows and missing values."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.operators import history, isolation
+from cuvee.operators import fill, history, isolation
 from cuvee.operators.samples import valid_label
 from cuvee.plans.quality import KEY
 from cuvee.session import scratch_path, spread, stored
@@ -37,3 +37,14 @@ def unusual_samples(spark: SparkSession, folder: str) -> DataFrame:
     rows = stored(rows.dropDuplicates(KEY), "measured-samples")
     nodes = isolation.fit(rows.where("data_role = 'training'"), list(WINE.features))
     return isolation.score(spread(rows), list(WINE.features), nodes, KEY)
+
+
+def fill_missing_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """The measurements of every sample with gaps filled from the others, and what each one would be estimated at.
+
+    The table that is written also marks which values are estimates.
+    """
+    rows, path = tables.wine_samples(spark, folder, *KEY, "data_role", *WINE.features), scratch_path(spark, "filled-samples")
+    relations = fill.learn(rows.where("data_role = 'training'"), list(WINE.features))
+    fill.estimate(rows.dropDuplicates(KEY), list(WINE.features), relations, KEY).write.parquet(path)
+    return spark.read.parquet(path).select(*KEY, "estimates", "filled")
