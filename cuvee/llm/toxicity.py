@@ -1,13 +1,16 @@
-"""A convolutional text classifier for toxic documents, trained with numpy.
+"""A convolutional text classifier for toxic documents, trained on all labelled ones.
 
 Words are hashed into embedding tables, as whole words and by their first bytes,
 so that unseen forms of a known word still count. Filters of several widths slide
 over the words, and each keeps its strongest response in the whole text.
+
+In every epoch each task trains a copy of the model on its own part of the documents,
+and the changes are averaged. Only sums of the model's size reach Spark's driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.hashing import BY_PUNCTUATION, word_hashes
+from cuvee.llm.tables import stored
 
 BUCKETS = 1 << 15
 PREFIXES = (4, 6)
@@ -23,9 +27,13 @@ TABLES = 1 + len(PREFIXES)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
-# Training takes at most so many labelled documents of each class.
-SAMPLE = 3000
 EPOCHS = 4
+# One labelled document in so many sets the thresholds instead of training the model.
+THRESHOLD_SHARE = 5
+# Log odds are counted in steps of this size when thresholds are set.
+FINE = 1 / 64
+# Numbers of a model or a table of counts that are summed together.
+BLOCK = 1 << 15
 RATE = 0.02
 # Words of a long text convolved at a time.
 STEP = 1 << 15
@@ -100,19 +108,15 @@ def language(words: np.ndarray, language_of: np.ndarray) -> int:
     return int(votes.argmax())
 
 
-def untrained(texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> Classifier:
-    """Start from embeddings whose first dimension says how often a word's documents are toxic."""
+def untrained(seen: np.ndarray, toxic: np.ndarray, base: float, random: np.random.Generator) -> Classifier:
+    """Start from embeddings whose first dimension says how often a word's documents are toxic.
+
+    ``seen`` and ``toxic`` count the documents, and the toxic ones, of each bucket of each table.
+    """
     embedding = random.normal(0, 0.05, (TABLES, BUCKETS, DIMENSIONS)).astype(np.float32)
-    base = float(labels.mean())
-    for t in range(TABLES):
-        seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-        for words, label in zip(texts, labels):
-            own = np.unique(words[t])
-            seen[own] += 1
-            toxic[own] += label
-        # Ten documents at the base rate keep rare words near zero.
-        rate = (toxic + 10 * base) / (seen + 10)
-        embedding[t, :, 0] = (np.log(rate / (1 - rate)) - np.log(base / (1 - base))) / TABLES
+    # Ten documents at the base rate keep rare words near zero.
+    rate = (toxic + 10 * base) / (seen + 10)
+    embedding[:, :, 0] = (np.log(rate / (1 - rate)) - np.log(base / (1 - base))) / TABLES
     filters = [random.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for kernel in filters:
         kernel[:, 0] += 1 / len(kernel)
@@ -120,77 +124,157 @@ def untrained(texts: list[np.ndarray], labels: np.ndarray, random: np.random.Gen
                       np.full(len(WIDTHS) * FILTERS, 0.1, dtype=np.float32), -2.0, np.zeros(len(LANGUAGES) + 1))
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Classifier:
-    """Fit on four fifths of the texts, then set each language's threshold on the rest."""
+def learn(model: Classifier, words: np.ndarray, label: int) -> None:
+    """Move the model towards the label of one text."""
+    if not words.shape[1]:
+        return
+    x, top, where = model.pooled(words)
+    error = sigmoid(float(top @ model.weights + model.bias)) - label
+    if abs(error) < 0.02:
+        return
+    back = RATE * error * model.weights * (top > 0)
+    model.weights -= RATE * error * top
+    model.bias -= RATE * error
+    for number, (width, kernel, bias) in enumerate(zip(WIDTHS, model.filters, model.biases)):
+        own = slice(number * FILTERS, (number + 1) * FILTERS)
+        bias -= back[own]
+        for k in range(width):
+            at, before = where[own] + k, kernel[k].T.copy()
+            kernel[k] -= (x[at] * back[own, None]).T
+            real = at < words.shape[1]
+            for t in range(TABLES):
+                np.subtract.at(model.embedding[t], words[t][at[real]], (before * back[own, None])[real])
+
+
+def to_vector(model: Classifier) -> np.ndarray:
+    """All trained numbers of a model in one array."""
+    parts = [model.embedding, *model.filters, *model.biases, model.weights, np.array([model.bias])]
+    return np.concatenate([p.ravel() for p in parts]).astype(np.float64)
+
+
+def from_vector(vector: np.ndarray, like: Classifier) -> Classifier:
+    """The model with these trained numbers and the shapes and thresholds of another one."""
+    parts, at = [], 0
+    for p in [like.embedding, *like.filters, *like.biases, like.weights]:
+        parts.append(vector[at:at + p.size].reshape(p.shape).astype(np.float32))
+        at += p.size
+    n = len(WIDTHS)
+    return Classifier(parts[0], parts[1:n + 1], parts[n + 1:-1], parts[-1], float(vector[at]), like.thresholds)
+
+
+def labelled_words(batch: pa.RecordBatch) -> list[tuple[np.ndarray, int]]:
+    """The buckets and the label of each row of ``toxic`` and ``words``."""
+    return [(np.frombuffer(words, dtype=np.uint16).reshape(-1, TABLES).T, label)
+            for words, label in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist())]
+
+
+def summed(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of the arrays that ``of_task`` makes of each task's rows, added up block by block."""
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        array = of_task(batches)
+        for block, at in enumerate(range(0, len(array), BLOCK)):
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([array[at:at + BLOCK].tobytes()], pa.binary())],
+                                             ["block", "numbers"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(n, dtype=np.float64) for n in table["numbers"].to_pylist()], axis=0)
+        return pa.table({"block": table["block"][:1], "numbers": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "block long, numbers binary"
+    found = rows.mapInArrow(blocks, schema).groupBy("block").applyInArrow(add, schema).collect()
+    return np.frombuffer(b"".join(r["numbers"] for r in sorted(found)), dtype=np.float64)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Documents of each label, then those of each label that have a word of each bucket."""
+    n, seen = np.zeros(2), np.zeros((2, TABLES, BUCKETS))
+    for batch in batches:
+        for words, label in labelled_words(batch):
+            n[label] += 1
+            for t in range(TABLES):
+                seen[label, t, np.unique(words[t])] += 1
+    return np.concatenate([n, seen.ravel()])
+
+
+def train(rows: DataFrame, seed: int = 7) -> Classifier:
+    """Fit on all rows of ``toxic`` and ``words``.
+
+    A number of the model moves by the mean change of the tasks that changed it, so
+    a word that few tasks have met learns as fast as others.
+    """
+    counts = summed(rows, count_words)
+    # An empty table gives no array at all.
+    (clean, toxic), seen = (counts[:2], counts[2:].reshape(2, TABLES, BUCKETS)) if len(counts) else ((0, 0), np.zeros((2, TABLES, BUCKETS)))
     random = np.random.default_rng(seed)
-    order = random.permutation(len(texts))
-    fit, rest = order[len(order) // 5:], order[:len(order) // 5]
-    if len(set(labels[fit])) < 2:
-        base = (labels.sum() + 0.5) / (len(labels) + 1)
-        model = untrained([], np.array([0.5]), random)
+    if not clean or not toxic:
+        base = (toxic + 0.5) / (max(clean + toxic, 1) + 1)
+        model = untrained(np.zeros(1), np.zeros(1), 0.5, random)
         model.weights[:], model.bias = 0, float(np.log(base / (1 - base)))
         return model
-    model = untrained([texts[i] for i in fit], labels[fit], random)
-    for _ in range(EPOCHS):
-        for i in random.permutation(fit):
-            words = texts[i]
-            if not words.shape[1]:
-                continue
-            x, top, where = model.pooled(words)
-            error = sigmoid(float(top @ model.weights + model.bias)) - labels[i]
-            if abs(error) < 0.02:
-                continue
-            back = RATE * error * model.weights * (top > 0)
-            model.weights -= RATE * error * top
-            model.bias -= RATE * error
-            for number, (width, kernel, bias) in enumerate(zip(WIDTHS, model.filters, model.biases)):
-                own = slice(number * FILTERS, (number + 1) * FILTERS)
-                bias -= back[own]
-                for k in range(width):
-                    at, before = where[own] + k, kernel[k].T.copy()
-                    kernel[k] -= (x[at] * back[own, None]).T
-                    real = at < words.shape[1]
-                    for t in range(TABLES):
-                        np.subtract.at(model.embedding[t], words[t][at[real]], (before * back[own, None])[real])
-    calibrate(model, [texts[i] for i in rest], labels[rest])
+    model = untrained(seen.sum(axis=0), seen[1], toxic / (clean + toxic), random)
+    for epoch in range(EPOCHS):
+        shared = rows.sparkSession.sparkContext.broadcast(model)
+
+        def changes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            before, order = to_vector(shared.value), np.random.default_rng([seed, epoch])
+            own = from_vector(before, shared.value)
+            for batch in batches:
+                texts = labelled_words(batch)
+                for i in order.permutation(len(texts)):
+                    learn(own, *texts[i])
+            change = to_vector(own) - before
+            return np.concatenate([change, change != 0])
+
+        change, tasks = summed(rows, changes).reshape(2, -1)
+        model = from_vector(to_vector(model) + change / np.maximum(tasks, 1), model)
+        shared.unpersist()
     return model
 
 
-def calibrate(model: Classifier, texts: list[np.ndarray], labels: np.ndarray) -> None:
+def calibrate(model: Classifier, rows: DataFrame) -> None:
     """Per language, the middle of the thresholds with the fewest errors, weighing both classes alike."""
-    language_of = _language_of()
-    logits = np.array([model.logit(t) for t in texts])
-    languages = np.array([language(t, language_of) for t in texts])
-    for number in range(len(model.thresholds)):
-        own = languages == number
-        if len(set(labels[own])) < 2:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        language_of = _language_of()
+        for batch in batches:
+            found = [(language(words, language_of), label, int(np.clip(shared.value.logit(words), -30, 30) // FINE))
+                     for words, label in labelled_words(batch)]
+            yield pa.RecordBatch.from_pylist([dict(zip(("language", "toxic", "step"), f)) for f in found],
+                                             pa.schema([(c, pa.int64()) for c in ("language", "toxic", "step")]))
+
+    # At most 3,841 steps for each language and label.
+    found = rows.mapInArrow(place, "language long, toxic long, step long").groupBy("language", "toxic", "step").count().collect()
+    lowest, steps = int(-31 / FINE), int(62 / FINE)
+    counts = np.zeros((len(model.thresholds), 2, steps))
+    for r in found:
+        counts[r["language"], r["toxic"], r["step"] - lowest] = r["count"]
+    cuts = (np.arange(steps) + lowest) * FINE
+    for number, (clean, toxic) in enumerate(counts):
+        if not clean.any() or not toxic.any():
             continue
-        cuts = np.unique(np.concatenate([logits[own], [0.0]]))
-        cuts = np.concatenate([[cuts[0] - 1], (cuts[1:] + cuts[:-1]) / 2, [cuts[-1] + 1]])
-        toxic = labels[own] == 1
-        errors = np.array([(logits[own][toxic] < c).mean() + (logits[own][~toxic] >= c).mean() for c in cuts])
-        best = cuts[errors == errors.min()]
+        below = np.cumsum([clean, toxic], axis=1) - [clean, toxic]
+        errors = below[1] / toxic.sum() + 1 - below[0] / clean.sum()
+        best = cuts[errors <= errors.min() + 1e-12]
         model.thresholds[number] = best[np.abs(best - np.median(best)).argmin()]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
-    """Train on at most ``sample`` labelled documents of each class, chosen by a hash of their id."""
-    chosen = [labels.where(F.col("toxic") == value).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for value in (0, 1)]
-
+def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Train on four fifths of all labelled documents, then set each language's threshold on the rest."""
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [features(t).tobytes() for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(data, pa.binary())],
-                                             ["doc_id", "toxic", "words"])
-
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("doc_id", "text", F.col("toxic").cast("int"))
-            .mapInArrow(buckets, "doc_id long, toxic int, words binary").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["words"]))
-    texts = [np.frombuffer(r["words"], dtype=np.uint16).reshape(TABLES, -1) for r in rows]
-    return train(texts, np.array([r["toxic"] for r in rows], dtype=np.int64)) if rows else train(
-        [np.zeros((TABLES, 0), dtype=np.uint16)], np.zeros(1, dtype=np.int64))
+            data = [features(t).T.tobytes() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], batch["rest"], pa.array(data, pa.binary())], ["toxic", "rest", "words"])
+
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")).distinct()
+    # Labels grow with the documents, so they are never sent whole to every task.
+    known = known.hint("shuffle_hash")
+    rest = F.pmod(F.xxhash64("doc_id"), F.lit(THRESHOLD_SHARE)) == 0
+    rows = stored(docs.select("doc_id", "text").join(known, "doc_id").select("toxic", rest.alias("rest"), "text")
+                  .mapInArrow(buckets, "toxic int, rest boolean, words binary"), "labelled-words")
+    model = train(rows.where("NOT rest"))
+    calibrate(model, rows.where("rest"))
+    return model
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -152,6 +152,17 @@ def test_toxicity_is_learnt_and_holds_on_unseen_documents(spark):
     assert {r["score"] < 0.5 for r in toxicity.score(docs, unlabelled).collect()} == {True}
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark):
+    # Made-up insults; the second one is only in toxic documents whose ids come last by their hash.
+    ids = spark.range(8000).selectExpr("id", "CAST(id % 2 AS INT) AS toxic", "xxhash64(id) AS hash").orderBy("hash").collect()
+    late = {r["id"] for r in [r for r in ids if r["toxic"]][-60:]}
+    rows = [(r["id"], prose(r["id"], 6) + (" blarkit" if r["id"] in late else " grubbel") * r["toxic"]) for r in ids]
+    docs = table(spark, rows + [(9000 + i, prose(i, 6) + " blarkit") for i in range(20)])
+    model = toxicity.fit(docs, spark.createDataFrame([(r["id"], r["toxic"]) for r in ids], "doc_id long, toxic int"))
+    unseen = toxicity.score(docs.where("doc_id >= 9000"), model).collect()
+    assert sum(r["score"] >= 0.5 for r in unseen) >= 19
+
+
 def test_language_scores_follow_the_definitions_and_probabilities_sum_to_one(spark, monkeypatch):
     monkeypatch.setattr(katz, "PARTITION_TOKENS", 300)
     monkeypatch.setattr(katz, "FREQUENT_SHARE", 0.03)
