@@ -28,6 +28,11 @@ GROUPS = 200
 BAR = " |"
 
 
+def _latin(character: str) -> bool:
+    """Whether this is a Latin letter, which no tokenizer joins to a bar before it."""
+    return character < "\u0250" and character.isalpha()
+
+
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
@@ -49,15 +54,19 @@ class WordEncoder:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Remember the ids of words, except those that white space may join to others."""
-        alone = {w for w in words if "|" in w or not w}
         if self.spaced:
-            alone.update(w for w in words - alone if w[0] not in " \n" or w[1:2].isspace() or w[-1].isspace())
+            # Most words have one space or line break before them and no other white space around them.
+            # A text's first word has none: behind a bar it keeps its ids if it starts with a letter.
+            odd = {w for w in words if "|" in w or len(w.strip()) != len(w) - 1 or len(w) == 1 or w[0] not in " \n"}
+            alone = {w for w in odd if "|" in w or not w or w[0].isspace() or w[-1].isspace() or not _latin(w[0])}
+        else:
+            alone = {w for w in words if "|" in w or not w}
         for w in alone:
             if not self.spaced or w and w[0] not in " \n" and not w[-1].isspace():
                 self.known[w] = self._whole(w)
-        plain = list(words - alone)
+        plain = [w for w in words if w not in alone] if alone else words
         between = BAR if self.spaced else BAR + " "
         groups = [plain[at:at + GROUP] for at in range(0, len(plain), GROUP)]
         for at in range(0, len(groups), GROUPS):
@@ -72,12 +81,21 @@ class WordEncoder:
 
     def _ids(self, words: list[str]) -> list[bytes | None]:
         """The ids of distinct words, or None for those that white space may join to others."""
-        new = [w for w in words if w not in self.known]
+        ids = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
         if len(self.known) + len(new) > self.memory * MAX_WORDS // 2:
-            self.older, self.known, new = self.known, {}, words
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        self._learn({w for w in new if w not in self.known})
-        return list(map(self.known.get, words))
+            self.older, self.known, new = self.known, {}, range(len(words))
+        unknown = []
+        for i in new:
+            word = words[i]
+            if (found := self.older.get(word)) is None:
+                unknown.append(word)
+            else:
+                self.known[word] = found
+        self._learn(unknown)
+        for i in new:
+            ids[i] = self.known.get(words[i])
+        return ids
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""

@@ -41,6 +41,16 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(name, spaced, monkeypatc
     assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
+def test_first_words_of_texts_are_learnt_in_groups(monkeypatch):
+    texts = ["Harbor bell", "École fermée", "ªb c", "lamp|post", "ember\tglow here", "(meadow) path", "s 's"]
+    want = [e.ids for e in tokenizer("byte_bpe_50k.json").encode_batch(texts, add_special_tokens=False)]
+    encoder, single = WordEncoder(tokenizer("byte_bpe_50k.json"), spaced=True), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda text: single.append(text) or whole(text))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == want
+    assert sorted(single) == ["(meadow)", "lamp|post"]
+
+
 def test_packed_sequences_hold_every_id_once_with_little_padding(spark):
     rows = odd_rows() + [(100 + i, prose(i, 20 + i * 7 % 900)) for i in range(300)]
     got = packing.pack(table(spark, rows).coalesce(2), tokenizer_file("byte_bpe_50k.json")).collect()
