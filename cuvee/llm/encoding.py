@@ -8,6 +8,7 @@ in which white space could join its neighbours into one token is encoded whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -19,12 +20,12 @@ from tokenizers import Tokenizer
 
 # Words remembered by one worker, in two halves: when the newer half is full, it replaces the older one.
 MAX_WORDS = 1_000_000
-# Bytes of text encoded together; a longer text is encoded on its own.
-SLICE = 8 << 20
+# Bytes of text encoded together; a longer text is encoded on its own. The arrays of a slice take over ten times as much memory.
+SLICE = 2 << 20
 # New words are encoded in groups, each as one text with bars between its words.
 GROUP = 50
 # Groups encoded at a time: the library's results take far more memory than the ids.
-GROUPS = 200
+GROUPS = 20
 BAR = " |"
 
 
@@ -127,7 +128,12 @@ class WordEncoder:
 
 @cache
 def loaded(path: str, spaced: bool, memory: float = 1) -> WordEncoder:
-    """This worker's encoder for a tokenizer file."""
+    """This worker's encoder for a tokenizer file.
+
+    Spark runs a task on each core already. Threads of the library's own would
+    save no time, and each would keep memory until the worker ends.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(Tokenizer.from_file(path), spaced, memory)
 
 

@@ -18,6 +18,8 @@ from cuvee.llm.encoding import encoder
 
 WINDOW = 1024
 END_ID = 0
+# Pieces returned together, of up to 4 KB each.
+BATCH = 500
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -111,7 +113,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
                     piece = (doc, start, ids[4 * start:4 * (start + window)], total)
                     if full := [piece] if len(piece[2]) == 4 * window else levels.add(piece):
                         put(full)
-                if len(rows) >= 2000:
+                if len(rows) >= BATCH:
                     yield taken()
         for sequence in levels.rest():
             put(sequence)

@@ -51,6 +51,18 @@ def test_first_words_of_texts_are_learnt_in_groups(monkeypatch):
     assert sorted(single) == ["(meadow)", "lamp|post"]
 
 
+def test_encoding_starts_no_threads_in_a_worker(spark):
+    path, texts = tokenizer_file("byte_bpe_50k.json"), pa.array([prose(i, 500) + "".join(f" word{i}x{k}" for k in range(500)) for i in range(20)])
+
+    def threads(_: object) -> list[int]:
+        with encoding.encoder(path, spaced=True) as words:
+            before = len(os.listdir("/proc/self/task"))
+            assert all(words.encode(texts))
+            return [len(os.listdir("/proc/self/task")) - before]
+
+    assert spark.sparkContext.parallelize([0], 1).mapPartitions(threads).collect() == [0]
+
+
 def test_packed_sequences_hold_every_id_once_with_little_padding(spark):
     rows = odd_rows() + [(100 + i, prose(i, 20 + i * 7 % 900)) for i in range(300)]
     got = packing.pack(table(spark, rows).coalesce(2), tokenizer_file("byte_bpe_50k.json")).collect()
